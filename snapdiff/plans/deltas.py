@@ -105,7 +105,7 @@ _STATUS_BY_HASH = """CASE WHEN cache_hash IS NULL THEN 'I'
        WHEN lake_hash <> cache_hash THEN 'U' END"""
 
 
-def _root_sql(head_office: str, state_filter: str, status: str) -> str:
+def _root_sql(head_office: str, state_filter: str, status: str, keep: str = "status IN ('I', 'U', 'D')") -> str:
     return f"""
 WITH lake AS ({LATEST_LAKE}),
 l AS (
@@ -131,7 +131,7 @@ SELECT id, coalesce(num_cpfcnpj, sk) AS num_cpfcnpj,
        coalesce(des_nome_cliente_razao_social, nome) AS des_nome_cliente_razao_social,
        coalesce(id_chave_cliente, empresaprincipalid) AS id_chave_cliente,
        des_cpfcnpj_status, coalesce(lake_hash, cache_hash) AS hash, status
-FROM t WHERE status IN ('I', 'U', 'D')
+FROM t WHERE {keep}
 """
 
 
@@ -139,6 +139,9 @@ _LOOSE_HEAD_OFFICE = "coalesce(contains(right(num_cpfcnpj14, 6), '0001'), false)
 _EXACT_HEAD_OFFICE = "coalesce(length(num_cpfcnpj14) >= 6 AND substr(num_cpfcnpj14, length(num_cpfcnpj14) - 5, 4) = '0001', false)"
 
 DELTA_ROOT_SQL = _root_sql(_LOOSE_HEAD_OFFICE, f"{norm_strict('numerocnpj9')} IS NOT NULL", _STATUS_BY_KEY)
+DELTA_ROOT_WITH_UNCHANGED_SQL = _root_sql(
+    _LOOSE_HEAD_OFFICE, f"{norm_strict('numerocnpj9')} IS NOT NULL", _STATUS_BY_KEY, "status IS NOT NULL"
+)
 DELTA_ROOT_LEGACY_SQL = _root_sql(_LOOSE_HEAD_OFFICE, "true", _STATUS_BY_HASH)
 DELTA_ROOT_EXACT_HEAD_OFFICE_SQL = _root_sql(
     _EXACT_HEAD_OFFICE, f"{norm_strict('numerocnpj9')} IS NOT NULL", _STATUS_BY_KEY
@@ -283,7 +286,7 @@ _ACCOUNT_HASH = ["cod_hierarquia_gq_segmento", "des_segmentacao", "id_chave_clie
 ACCOUNT_ALIGNED_SQL = account_aligned_sql("state_account", _ACCOUNT_HASH, None)
 
 
-def _account_sql(aligned: str, status: str) -> str:
+def _account_sql(aligned: str, status: str, keep: str = "status IN ('I', 'U', 'D')") -> str:
     return f"""
 WITH j AS ({aligned}),
 t AS (SELECT *, {status} AS status FROM j)
@@ -291,11 +294,12 @@ SELECT id_chave_conta, coalesce(num_agencia, s1) AS agencia,
        coalesce(num_conta || num_conta_dac, s2) AS numeroconta,
        cod_hierarquia_gq_segmento, des_segmentacao, dat_inicio_relacionamento_harmonizado,
        cod_conta_gestora, coalesce(lake_hash, cache_hash) AS hash, status
-FROM t WHERE status IN ('I', 'U', 'D')
+FROM t WHERE {keep}
 """
 
 
 DELTA_ACCOUNT_SQL = _account_sql(ACCOUNT_ALIGNED_SQL, _STATUS_BY_KEY)
+DELTA_ACCOUNT_WITH_UNCHANGED_SQL = _account_sql(ACCOUNT_ALIGNED_SQL, _STATUS_BY_KEY, "status IS NOT NULL")
 DELTA_ACCOUNT_DEDUPED_SQL = _account_sql(
     account_aligned_sql("state_account", _ACCOUNT_HASH, list(E.ACCOUNT_DEDUPED.dedupe_order)), _STATUS_BY_KEY
 )

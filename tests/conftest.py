@@ -15,8 +15,11 @@ def tables_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests own their session, so they name a scratch checkpoint folder for it.
+    scratch = tempfile.mkdtemp(prefix="snapdiff-tests-")
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.checkpoint.dir", scratch)
         .appName("snapdiff-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -25,10 +28,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Tests own their session, so they name a scratch checkpoint folder when none is set.
     if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="snapdiff-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
         session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()

@@ -24,12 +24,13 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _canon(v):
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if hasattr(v, "asDict"):
+        # A Spark struct and a DuckDB struct (a dict) compare as their named fields.
+        return _canon(v.asDict())
     if isinstance(v, dict):
         return tuple(sorted((k, _canon(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_canon(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_canon(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
