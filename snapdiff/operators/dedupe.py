@@ -34,7 +34,7 @@ def first_by_order_struct(order: Sequence[str], payload: Sequence[str] = ()) ->
         # false sorts before true, so a NULL value loses to any value.
         fields.append(F.col(c).isNull().alias(_null_flag(c)))
         fields.append(F.col(c).alias(c))
-    for c in payload:
+    for c in dict.fromkeys(payload):
         if c not in order:
             fields.append(F.col(c).alias(c))
     return F.struct(*fields)
