@@ -9,6 +9,7 @@ The library never falls back to a machine-local folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,3 +37,8 @@ def new_run_id(prefix: str = "run") -> str:
     """A fresh, sortable id for one run of a job."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{prefix}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def source_tag(path: str) -> str:
+    """A short stable name for a source folder, to keep per-source tables apart."""
+    return hashlib.sha256(path.rstrip("/").encode("utf-8")).hexdigest()[:16]
