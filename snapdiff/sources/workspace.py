@@ -3,13 +3,15 @@
 Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory), so that
 written tables and streaming checkpoints survive the loss of any executor.
-The library never falls back to a machine-local folder.
+On a cluster the setting is required.  Only a local-mode session with no
+setting gets a scratch folder of its own (as tests and local trials need).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,7 +27,10 @@ def workspace_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise WorkspaceNotConfigured("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise WorkspaceNotConfigured("set spark.checkpoint.dir to a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="snapdiff-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
