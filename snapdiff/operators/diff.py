@@ -17,7 +17,7 @@ an unmatched one even when the values are NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.keys import key_is_complete
@@ -36,22 +36,36 @@ from snapdiff.operators.spec import (
 )
 
 
-def keyed_lake(lake: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Lake rows after the entity filter, with key parts; NULL-key rows included."""
+def lake_key_present(spec: EntitySpec) -> Column:
+    """True when no lake key part is NULL, tested on source columns where declared."""
+    return key_is_complete([c for p in spec.key for c in (p.lake_inputs or (p.lake(),))])
+
+
+def state_key_present(spec: EntitySpec) -> Column:
+    """True when no state key part is NULL, tested on source columns where declared."""
+    return key_is_complete([c for p in spec.key for c in (p.state_inputs or (p.state(),))])
+
+
+def keyed_lake(lake: DataFrame, spec: EntitySpec, complete_keys: bool = False) -> DataFrame:
+    """Lake rows after the entity filter, with key parts (only complete keys when asked)."""
     df = lake
     if spec.lake_filter is not None:
         df = df.where(spec.lake_filter())
+    if complete_keys:
+        df = df.where(lake_key_present(spec))
     return df.select(
         *[F.col(c) for c in spec.lake_payload],
         *[p.lake().alias(LAKE_KEY_PREFIX + p.name) for p in spec.key],
     )
 
 
-def keyed_state(state: DataFrame, spec: EntitySpec) -> DataFrame:
-    """State rows after the entity filter, with key parts; NULL-key rows included."""
+def keyed_state(state: DataFrame, spec: EntitySpec, complete_keys: bool = False) -> DataFrame:
+    """State rows after the entity filter, with key parts (only complete keys when asked)."""
     df = state
     if spec.state_filter is not None:
         df = df.where(spec.state_filter())
+    if complete_keys:
+        df = df.where(state_key_present(spec))
     cols = spec.state_columns or tuple(df.columns)
     return df.select(
         *[F.col(c) for c in cols],
@@ -62,7 +76,7 @@ def keyed_state(state: DataFrame, spec: EntitySpec) -> DataFrame:
 def prepare_lake(lake: DataFrame, spec: EntitySpec) -> DataFrame:
     """Keyed, deduplicated and fingerprinted lake side, ready to align."""
     key_cols = [LAKE_KEY_PREFIX + n for n in spec.key_names]
-    df = keyed_lake(lake, spec).where(key_is_complete(key_cols))
+    df = keyed_lake(lake, spec, complete_keys=True)
     if spec.dedupe_order is not None:
         df = dedupe_by_key(df, key_cols, spec.dedupe_order, spec.lake_payload)
     for name, expr in spec.lake_derived:
@@ -73,8 +87,7 @@ def prepare_lake(lake: DataFrame, spec: EntitySpec) -> DataFrame:
 
 def prepare_state(state: DataFrame, spec: EntitySpec) -> DataFrame:
     """Keyed state side with its stored fingerprint; state columns get a prefix."""
-    key_cols = [STATE_KEY_PREFIX + n for n in spec.key_names]
-    df = keyed_state(state, spec).where(key_is_complete(key_cols))
+    df = keyed_state(state, spec, complete_keys=True)
     stored = F.col(spec.state_hash) if spec.state_hash is not None else F.lit(None).cast("string")
     renamed = [
         F.col(c).alias(c if c.startswith(STATE_KEY_PREFIX) else STATE_PREFIX + c) for c in df.columns

@@ -20,15 +20,14 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.keys import key_is_complete
-from snapdiff.operators.diff import align, label
+from snapdiff.operators.diff import align, label, state_key_present
 from snapdiff.operators.rules import DELETE, INSERT, UPDATE
 from snapdiff.operators.spec import IN_STATE, STATUS, EntitySpec, Expr, state
 
 
 def _excluded_state(state_df: DataFrame, spec: EntitySpec) -> DataFrame:
     """State rows that take no part in the alignment: filtered out or with a NULL key part."""
-    cond = key_is_complete([p.state() for p in spec.key])
+    cond = state_key_present(spec)
     if spec.state_filter is not None:
         cond = cond & spec.state_filter()
     return state_df.where(~F.coalesce(cond, F.lit(False)))

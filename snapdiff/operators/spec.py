@@ -54,11 +54,19 @@ def state_key(part: str) -> Column:
 
 @dataclass(frozen=True)
 class KeyPart:
-    """One part of the join key, spelled for each side (already normalised)."""
+    """One part of the join key, spelled for each side (already normalised).
+
+    ``lake_inputs``/``state_inputs`` optionally name the columns the part is
+    built from when the part is NULL exactly when one of them is.  The NULL-key
+    test then reads those columns directly: a plain ``IsNotNull`` that Parquet
+    can apply at the scan, and the part's expression is evaluated only once.
+    """
 
     name: str
     lake: Expr
     state: Expr
+    lake_inputs: tuple[str, ...] = ()
+    state_inputs: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)

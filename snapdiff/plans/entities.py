@@ -61,6 +61,8 @@ ROOT = EntitySpec(
             "root",
             lake=lambda: normalize_code("num_cpfcnpj"),
             state=lambda: normalize_code("numerocnpj9"),
+            lake_inputs=("num_cpfcnpj",),
+            state_inputs=("numerocnpj9",),
         ),
     ),
     lake_filter=lambda: is_head_office("num_cpfcnpj14"),
@@ -110,6 +112,8 @@ _ESTABLISHMENT_KEY = (
         "establishment",
         lake=lambda: normalize_code("num_cpfcnpj14"),
         state=lambda: normalize_code("cnpj"),
+        lake_inputs=("num_cpfcnpj14",),
+        state_inputs=("cnpj",),
     ),
 )
 
@@ -183,15 +187,29 @@ _PLATFORM = KeyPart(
     "plataforma",
     lake=lambda: normalize_code("cod_hierarquia_plataforma"),
     state=lambda: normalize_code("plataforma"),
+    lake_inputs=("cod_hierarquia_plataforma",),
+    state_inputs=("plataforma",),
 )
 _MANAGER = KeyPart(
     "numero",
     lake=lambda: normalize_code("cod_hierarquia_gerente"),
     state=lambda: normalize_code("numero"),
+    lake_inputs=("cod_hierarquia_gerente",),
+    state_inputs=("numero",),
+)
+_SEGMENT = KeyPart(
+    "segmento",
+    lake=lambda: F.col("cod_hierarquia_gq_segmento"),
+    state=lambda: F.col("segmento"),
+    lake_inputs=("cod_hierarquia_gq_segmento",),
+    state_inputs=("segmento",),
 )
-_SEGMENT = KeyPart("segmento", lake=lambda: F.col("cod_hierarquia_gq_segmento"), state=lambda: F.col("segmento"))
 _SEGMENT_NAME = KeyPart(
-    "segmentonegocio", lake=lambda: F.col("des_segmentacao"), state=lambda: F.col("segmentonegocio")
+    "segmentonegocio",
+    lake=lambda: F.col("des_segmentacao"),
+    state=lambda: F.col("segmentonegocio"),
+    lake_inputs=("des_segmentacao",),
+    state_inputs=("segmentonegocio",),
 )
 
 PORTFOLIO = EntitySpec(
@@ -251,11 +269,19 @@ PORTFOLIO_LEGACY = EntitySpec(
 # --- account ------------------------------------------------------------------
 
 _ACCOUNT_KEY = (
-    KeyPart("agencia", lake=lambda: normalize_code("num_agencia"), state=lambda: normalize_code("agencia")),
+    KeyPart(
+        "agencia",
+        lake=lambda: normalize_code("num_agencia"),
+        state=lambda: normalize_code("agencia"),
+        lake_inputs=("num_agencia",),
+        state_inputs=("agencia",),
+    ),
     KeyPart(
         "conta",
         lake=lambda: normalize_code(account_number("num_conta", "num_conta_dac")),
         state=lambda: normalize_code("numeroconta"),
+        lake_inputs=("num_conta", "num_conta_dac"),
+        state_inputs=("numeroconta",),
     ),
 )
 
