@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.functions.codes import normalize_code
+from snapdiff.operators.snapshot import select_snapshot
+from snapdiff.plans.sql import norm
 from snapdiff.sources.crm import account_records, explode_records, parse_timestamp, select_records, unique_pages
 from snapdiff.sources.sinks import write_table
-from snapdiff.sources.tables import read_table
+from snapdiff.sources.tables import read_lake, read_table
 from snapdiff.sources.versioned import read_current, write_version
 from snapdiff.sources.workspace import new_run_id, source_tag, workspace_path
 
@@ -133,3 +136,84 @@ SELECT accountid, name, accountnumber, statecode, modifiedon FROM (
                                ORDER BY modifiedon DESC NULLS LAST, fetched_at DESC, page_no DESC) AS rn FROM r
 ) WHERE rn = 1
 """
+
+
+# --- CRM against the stored establishments and the lake -------------------------------
+
+NO_STATE_RECORD = "NO_STATE_RECORD"
+NO_TAX_ID = "NO_TAX_ID"
+TAX_ID_MISMATCH = "TAX_ID_MISMATCH"
+NOT_IN_LAKE = "NOT_IN_LAKE"
+
+
+def crm_establishment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active CRM accounts whose link to the stored establishment or to the lake is broken.
+
+    Each current CRM account (latest version per account id, statecode 0) is
+    looked up by its id among the stored establishments and, through the stored
+    tax id, among the establishments of the latest lake snapshot.  The first
+    problem found is reported: no stored record with that id, no tax id in the
+    CRM, a tax id different from the stored one (after zero padding is
+    removed), or a stored establishment the latest snapshot no longer has.
+    """
+    pages = read_table(spark, tables_dir, PAGES_TABLE)
+    current = latest_records(crm_pages_records(pages)).where(F.col("statecode") == F.lit(0))
+    stored = (
+        read_table(spark, tables_dir, "state_establishment")
+        .select(F.col("id").alias("__sid"), F.col("cnpj"))
+        .distinct()
+    )
+    lake_keys = (
+        select_snapshot(read_lake(spark, tables_dir))
+        .where(F.col("num_cpfcnpj14").isNotNull())
+        .select(normalize_code("num_cpfcnpj14").alias("__lake_key"))
+        .distinct()
+    )
+    linked = current.join(stored, current["accountid"] == stored["__sid"], "left").withColumn(
+        "__state_key", normalize_code("cnpj")
+    )
+    checked = linked.join(lake_keys, linked["__state_key"] == lake_keys["__lake_key"], "left")
+    issue = (
+        F.when(F.col("__sid").isNull(), F.lit(NO_STATE_RECORD))
+        .when(F.col("accountnumber").isNull(), F.lit(NO_TAX_ID))
+        .when(
+            ~F.coalesce(normalize_code("accountnumber") == F.col("__state_key"), F.lit(False)),
+            F.lit(TAX_ID_MISMATCH),
+        )
+        .when(F.col("__lake_key").isNull(), F.lit(NOT_IN_LAKE))
+    )
+    return checked.select("accountid", "accountnumber", "cnpj", issue.alias("issue")).where(
+        F.col("issue").isNotNull()
+    )
+
+
+CRM_ESTABLISHMENT_DRIFT_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY accountid
+                                 ORDER BY modifiedon DESC NULLS LAST, fetched_at DESC, page_no DESC) AS rn
+    FROM (SELECT rec.accountid, rec.accountnumber, rec.statecode,
+                 CAST(CAST(rec.modifiedon AS TIMESTAMPTZ) AS TIMESTAMP) AS modifiedon, fetched_at, page_no
+          FROM ({CRM_RECORDS_SQL}) WHERE rec.accountid IS NOT NULL)
+  ) WHERE rn = 1 AND statecode = 0
+),
+stored AS (SELECT DISTINCT id AS sid, cnpj FROM state_establishment),
+lake_keys AS (
+  SELECT DISTINCT {norm("num_cpfcnpj14")} AS lake_key FROM customer_lake
+  WHERE anomesdia = (SELECT max(anomesdia) FROM customer_lake) AND num_cpfcnpj14 IS NOT NULL
+),
+j AS (
+  SELECT l.accountid, l.accountnumber, s.cnpj, s.sid, {norm("s.cnpj")} AS state_key, k.lake_key
+  FROM latest l LEFT JOIN stored s ON l.accountid = s.sid
+  LEFT JOIN lake_keys k ON {norm("s.cnpj")} = k.lake_key
+),
+t AS (
+  SELECT accountid, accountnumber, cnpj,
+         CASE WHEN sid IS NULL THEN 'NO_STATE_RECORD'
+              WHEN accountnumber IS NULL THEN 'NO_TAX_ID'
+              WHEN NOT coalesce({norm("accountnumber")} = state_key, false) THEN 'TAX_ID_MISMATCH'
+              WHEN lake_key IS NULL THEN 'NOT_IN_LAKE' END AS issue
+  FROM j
+)
+SELECT * FROM t WHERE issue IS NOT NULL
+"""
