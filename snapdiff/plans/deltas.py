@@ -93,7 +93,7 @@ def delta_account_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entity_delta(spark, tables_dir, E.ACCOUNT_LEGACY, "state_account_legacy")
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- expected results as SQL -------------------------------------------------------------
 
 _STATUS_BY_KEY = """CASE WHEN in_lake AND NOT in_state THEN 'I'
        WHEN in_state AND NOT in_lake THEN 'D'

@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL that tests compare the Spark plans with.
+"""Building blocks for SQL statements of expected results, which tests compare the Spark plans with.
 
 The SQL is written for DuckDB over the same tables registered as views under
 their own names.  It states each result directly (window ``row_number`` for
