@@ -16,6 +16,7 @@ from snapdiff.operators.next_state import next_state
 from snapdiff.operators.snapshot import select_snapshot
 from snapdiff.operators.spec import LAKE_HASH, EntitySpec, Expr
 from snapdiff.plans import entities as E
+from snapdiff.plans.sql import LATEST_LAKE, norm, norm_strict, order_by, sha
 from snapdiff.sources.sinks import write_table
 from snapdiff.sources.tables import read_lake, read_table
 from snapdiff.sources.workspace import new_run_id, workspace_path
@@ -112,3 +113,91 @@ def next_state_account(spark: SparkSession, tables_dir: str) -> DataFrame:
             "hash": _lake_hash(),
         },
     )
+
+
+# --- expected results as SQL ------------------------------------------------------------
+
+_U = "(l.lake_hash IS NOT NULL AND s.hash IS NOT NULL AND l.lake_hash <> s.hash)"
+
+
+def _survivors_sql(key_parts: list[str], order: list[str], where: str, hash_sql: str, extra: str = "") -> str:
+    keys = ", ".join(f"{expr} AS k{i}" for i, expr in enumerate(key_parts))
+    part = ", ".join(f"k{i}" for i in range(len(key_parts)))
+    complete = " AND ".join(f"k{i} IS NOT NULL" for i in range(len(key_parts)))
+    return f"""
+SELECT *, {hash_sql} AS lake_hash {extra} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order_by(order)}) AS rn
+  FROM (SELECT *, {keys} FROM ({LATEST_LAKE}) WHERE {where}) WHERE {complete}
+) WHERE rn = 1
+"""
+
+
+NEXT_STATE_ROOT_SQL = f"""
+WITH l AS ({_survivors_sql([norm("num_cpfcnpj")], list(E.ROOT.dedupe_order),
+                           "coalesce(contains(right(num_cpfcnpj14, 6), '0001'), false)",
+                           sha(["id_chave_cliente", "des_nome_cliente_razao_social", "des_cpfcnpj_status"]))}),
+v AS (SELECT *, {norm_strict("numerocnpj9")} AS sk FROM state_root WHERE {norm_strict("numerocnpj9")} IS NOT NULL)
+SELECT s.id, s.numerocnpj9,
+       CASE WHEN {_U} THEN l.des_nome_cliente_razao_social ELSE s.nome END AS nome,
+       CASE WHEN {_U} THEN l.id_chave_cliente ELSE s.empresaprincipalid END AS empresaprincipalid,
+       CASE WHEN {_U} THEN l.lake_hash ELSE s.hash END AS hash, s.status, s.datacriacao
+FROM v s JOIN l ON l.k0 = s.sk
+UNION ALL
+SELECT NULL, l.num_cpfcnpj, l.des_nome_cliente_razao_social, l.id_chave_cliente, l.lake_hash, NULL, NULL
+FROM l ANTI JOIN v ON l.k0 = v.sk
+UNION ALL
+SELECT * FROM state_root WHERE {norm_strict("numerocnpj9")} IS NULL
+"""
+
+NEXT_STATE_ESTABLISHMENT_SQL = f"""
+WITH l AS ({_survivors_sql([norm("num_cpfcnpj14")], list(E.ESTABLISHMENT.dedupe_order), "true",
+                           sha(["des_nome_cliente_razao_social", "cod_hierarquia_gq_segmento", "des_cpfcnpj14_status"]))}),
+v AS (SELECT *, {norm("cnpj")} AS sk FROM state_establishment WHERE cnpj IS NOT NULL)
+SELECT s.id, s.cnpj, s.cnpj9, s.cnpj9id, CASE WHEN {_U} THEN l.lake_hash ELSE s.hash END AS hash,
+       s.status, s.datacriacao
+FROM v s JOIN l ON l.k0 = s.sk
+UNION ALL
+SELECT NULL, l.num_cpfcnpj14, l.num_cpfcnpj, NULL, l.lake_hash, NULL, NULL FROM l ANTI JOIN v ON l.k0 = v.sk
+UNION ALL
+SELECT * FROM state_establishment WHERE cnpj IS NULL
+"""
+
+_TYPE_SQL = """, CASE
+      WHEN coalesce(cod_hierarquia_plataforma, '') <> '' AND coalesce(cod_hierarquia_gerente, '') <> '' THEN 'CO'
+      WHEN coalesce(cod_celu_digl_ated, '') <> '' AND coalesce(cod_crtr_asst_celu_digl, '') <> '' THEN 'SD'
+      WHEN coalesce(cod_plat_invt_clie, '') <> '' AND coalesce(cod_crtr_epct_invt, '') <> '' THEN 'PA'
+      ELSE '' END AS tipo_carteira"""
+
+NEXT_STATE_PORTFOLIO_SQL = f"""
+WITH l AS ({_survivors_sql(["des_segmentacao", "cod_hierarquia_gq_segmento", norm("cod_hierarquia_plataforma"),
+                            norm("cod_hierarquia_gerente")], list(E.PORTFOLIO.dedupe_order), "true", "NULL", _TYPE_SQL)}),
+v AS (
+  SELECT *, segmentonegocio AS s0, segmento AS s1, {norm("plataforma")} AS s2, {norm("numero")} AS s3
+  FROM state_portfolio
+  WHERE segmentonegocio IS NOT NULL AND segmento IS NOT NULL AND plataforma IS NOT NULL AND numero IS NOT NULL
+)
+SELECT s.id, s.segmentonegocio, s.segmento, s.plataforma, s.numero, s.regiao, s.tipo, s.hash, s.status, s.datacriacao
+FROM v s SEMI JOIN l ON l.k0 = s.s0 AND l.k1 = s.s1 AND l.k2 = s.s2 AND l.k3 = s.s3
+UNION ALL
+SELECT NULL, l.des_segmentacao, l.cod_hierarquia_gq_segmento, l.cod_hierarquia_plataforma, l.cod_hierarquia_gerente,
+       l.cod_hierarquia_regiao, l.tipo_carteira, NULL, NULL, NULL
+FROM l ANTI JOIN v ON l.k0 = v.s0 AND l.k1 = v.s1 AND l.k2 = v.s2 AND l.k3 = v.s3
+UNION ALL
+SELECT * FROM state_portfolio
+WHERE segmentonegocio IS NULL OR segmento IS NULL OR plataforma IS NULL OR numero IS NULL
+"""
+
+NEXT_STATE_ACCOUNT_SQL = f"""
+WITH l AS ({_survivors_sql([norm("num_agencia"), norm("num_conta || num_conta_dac")], list(E.ACCOUNT_DEDUPED.dedupe_order),
+                           "true", sha(["cod_hierarquia_gq_segmento", "des_segmentacao", "id_chave_cliente",
+                                        "cod_conta_gestora"]))}),
+v AS (SELECT *, {norm("agencia")} AS s0, {norm("numeroconta")} AS s1 FROM state_account
+      WHERE agencia IS NOT NULL AND numeroconta IS NOT NULL)
+SELECT s.id, s.agencia, s.numeroconta, CASE WHEN {_U} THEN l.lake_hash ELSE s.hash END AS hash, s.status, s.datacriacao
+FROM v s JOIN l ON l.k0 = s.s0 AND l.k1 = s.s1
+UNION ALL
+SELECT NULL, l.num_agencia, l.num_conta || l.num_conta_dac, l.lake_hash, NULL, NULL
+FROM l ANTI JOIN v ON l.k0 = v.s0 AND l.k1 = v.s1
+UNION ALL
+SELECT * FROM state_account WHERE agencia IS NULL OR numeroconta IS NULL
+"""
