@@ -5,22 +5,25 @@ some rows conflict.  Keeping an arbitrary row per key makes results depend on
 file order and partitioning, so the survivor is the first row in a declared
 order (ascending, byte order, NULLs last).
 
-The survivor is computed as ``min(struct(null_flag_1, col_1, ...))`` in a
-grouped aggregate rather than a window.  ``min`` has a partial (map-side)
-phase, so a key holding a third of all rows collapses to one row per map task
-before the shuffle and no task ever sees the whole group.  The aggregate's
-output stays hash-partitioned on the key, which a following join on the same
-key reuses without another exchange.
+``dedupe_by_key`` keeps ``row_number() = 1`` over a window partitioned by the
+key.  Spark plans this with a ``WindowGroupLimit`` on each map task before the
+shuffle, so a key holding a third of all rows is cut to one row per task
+before it moves and no task ever sees the whole group; the window's output
+is hash-partitioned and sorted by the key, which a following sort-merge join
+on the same key reuses without another exchange or sort.
+
+``first_by_order_struct`` expresses the same order as a struct whose ``min``
+is the survivor, for aggregates that pick several survivors in one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BEST = "__best"
+_RANK = "__rank"
 
 
 def _null_flag(name: str) -> str:
@@ -55,6 +58,7 @@ def dedupe_by_key(
     """
     keys = list(keys)
     order = [c for c in order if c not in keys]
-    extra = [c for c in payload if c not in order and c not in keys]
-    best = df.groupBy(*keys).agg(F.min(first_by_order_struct(order, extra)).alias(_BEST))
-    return best.select(*keys, *[F.col(f"{_BEST}.{c}").alias(c) for c in order + extra])
+    extra = [c for c in dict.fromkeys(payload) if c not in order and c not in keys]
+    ranking = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order + extra])
+    ranked = df.select(*keys, *order, *extra).withColumn(_RANK, F.row_number().over(ranking))
+    return ranked.where(F.col(_RANK) == 1).drop(_RANK)

@@ -2,15 +2,16 @@
 
 Plan shape for a deduplicated entity (two exchanges in all)::
 
-    lake  -> filter -> key -> drop NULL keys -> partial min(struct) -> Exchange(key)
-          -> final min(struct) -> hash ---------------------------------+
-                                                                       +-> SortMergeJoin FullOuter
-    state -> filter -> key -> drop NULL keys -> Exchange(key) ----------+      -> status -> project
+    lake  -> filter -> drop NULL keys -> key -> sort + group limit 1 -> Exchange(key)
+          -> sort + group limit 1 -> row_number = 1 -> hash --------------+
+                                                                         +-> SortMergeJoin FullOuter
+    state -> filter -> drop NULL keys -> key -> Exchange(key) -> sort ----+      -> status -> project
 
 NULL keys are removed on both sides before the shuffle: they can never match,
 and keeping them would send every NULL-key row to one reducer.  The lake side
-is deduplicated by a partially aggregated ``min`` (see ``dedupe``), so hot keys
-are reduced map-side, and its output partitioning is reused by the join.
+is deduplicated with a per-task group limit before the shuffle (see
+``dedupe``), so hot keys are reduced map-side, and its output partitioning and
+ordering are reused by the join.
 Presence on each side is a literal flag, so a matched row is told apart from
 an unmatched one even when the values are NULL.
 """
