@@ -86,6 +86,7 @@ class EntitySpec:
     state_hash:    name of the stored fingerprint column, or None.
     key_columns:   delta columns that identify a row, for combined views.
     state_columns: state columns carried to the alignment (all when empty).
+    lake_filter_columns: lake columns ``lake_filter`` reads.
     """
 
     name: str
@@ -101,11 +102,20 @@ class EntitySpec:
     state_hash: str | None = "hash"
     key_columns: tuple[str, ...] = ()
     state_columns: tuple[str, ...] = field(default=())
+    lake_filter_columns: tuple[str, ...] = ()
 
     @property
     def key_names(self) -> tuple[str, ...]:
         return tuple(p.name for p in self.key)
 
+    @property
+    def lake_columns(self) -> tuple[str, ...]:
+        """Every lake column the entity reads (payload, key inputs, filter)."""
+        cols = [*self.lake_payload, *self.lake_filter_columns]
+        for p in self.key:
+            cols.extend(p.lake_inputs)
+        return tuple(dict.fromkeys(cols))
+
     @property
     def output_names(self) -> tuple[str, ...]:
         return tuple(name for name, _ in self.outputs)

@@ -66,6 +66,7 @@ ROOT = EntitySpec(
         ),
     ),
     lake_filter=lambda: is_head_office("num_cpfcnpj14"),
+    lake_filter_columns=("num_cpfcnpj14",),
     state_filter=lambda: is_digit_code("numerocnpj9"),
     dedupe_order=_ROOT_ORDER,
     lake_payload=_ROOT_ORDER,

@@ -5,8 +5,12 @@
 
 1. trims and validates the entity list, rejecting unknown names before any
    data is read;
-2. reads the lake once and selects its latest snapshot once, shared by every
-   entity (each entity's plan then scans only the Parquet columns it uses);
+2. reads the lake once as one DataFrame and resolves its latest snapshot
+   once; the snapshot, narrowed to the columns the selected entities use, is
+   shared by every entity.  On columnar storage each entity's plan then scans
+   only its own columns, which measured faster than persisting the snapshot;
+   ``share_snapshot=True`` persists it instead (memory, spilling to disk; a
+   lost block is recomputed from the scan), which pays off for text sources;
 3. diffs each selected entity against its state, in a fixed order, and writes
    the delta to ``<root>/<run_id>/<entity>/status=X``; counts per status are
    observed during that write;
@@ -25,6 +29,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,28 +117,53 @@ def reconcile(
     root: str,
     run_id: str,
     specs: Mapping[str, EntitySpec] = E.CURRENT_SPECS,
+    share_snapshot: bool = False,
 ) -> tuple[DataFrame, RunReport]:
-    """Run the job; return the combined view of the written deltas and the run report."""
+    """Run the job; return the combined view of the written deltas and the run report.
+
+    ``share_snapshot=True`` persists the narrowed snapshot for all entities
+    instead of letting each entity's plan scan its own columns.
+    """
     selected = parse_entity_list(entities, tuple(n for n in E.ENTITY_ORDER if n in specs))
-    snapshot = select_lake_snapshot(lake)
     report = RunReport(run_id=run_id, root=root)
+    if not selected:
+        _write_summary(spark, report)
+        return spark.createDataFrame([], COMBINED_COLUMNS), report
+    needed = list(dict.fromkeys(c for e in selected for c in specs[e].lake_columns))
+    snapshot = select_lake_snapshot(lake).select(*needed)
+    if share_snapshot:
+        snapshot = snapshot.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written = _run_entities(spark, snapshot, load_state, selected, specs, report)
+    finally:
+        if share_snapshot:
+            snapshot.unpersist()
+    _write_summary(spark, report)
+    return reduce(DataFrame.unionByName, written), report
+
+
+def _run_entities(
+    spark: SparkSession,
+    snapshot: DataFrame,
+    load_state: Callable[[str], DataFrame],
+    selected: Sequence[str],
+    specs: Mapping[str, EntitySpec],
+    report: RunReport,
+) -> list[DataFrame]:
     written: list[DataFrame] = []
     for entity in selected:
         spec = specs[entity]
         try:
             delta = diff(snapshot, load_state(entity), spec)
-            path = delta_path(root, run_id, entity)
+            path = delta_path(report.root, report.run_id, entity)
             report.counts[entity] = write_delta(delta, path)
         except Exception as exc:
-            log.error("entity %s failed, skipping the rest of run %s: %s", entity, run_id, exc)
+            log.error("entity %s failed, skipping the rest of run %s: %s", entity, report.run_id, exc)
             raise EntityFailed(entity, report, exc) from exc
         report.completed.append(entity)
         log.info("entity %s: %s", entity, report.counts[entity])
         written.append(combined_view(read_delta(spark, path, delta.schema), entity, spec))
-    _write_summary(spark, report)
-    if not written:
-        return spark.createDataFrame([], COMBINED_COLUMNS), report
-    return reduce(DataFrame.unionByName, written), report
+    return written
 
 
 def _write_summary(spark: SparkSession, report: RunReport) -> None:

@@ -128,3 +128,20 @@ def test_delta_plans_stay_in_the_jvm_and_shuffle_twice(spark, folder):
             assert python_node not in formatted
         assert formatted.count("Exchange (") == 2, formatted
         assert "PushedFilters: [IsNotNull(anomesdia), EqualTo(anomesdia," in formatted
+
+
+def test_shared_snapshot_gives_the_same_run(spark, folder, tmp_path):
+    from snapdiff.plans.runs import reconcile
+    from snapdiff.sources.tables import read_table
+
+    def load(entity):
+        return read_table(spark, folder, E.CURRENT_STATE_TABLES[entity])
+
+    results = []
+    for share in (False, True):
+        combined, report = reconcile(
+            spark, read_lake(spark, folder), load, "CNPJ9,CNPJ14,CARTEIRA,CONTA",
+            str(tmp_path / f"share-{share}"), "run", share_snapshot=share,
+        )
+        results.append((rows(combined), report.counts))
+    assert results[0] == results[1]
