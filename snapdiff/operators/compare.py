@@ -9,8 +9,9 @@ grouped aggregate picks both sides' survivors at once::
     rows -> (comparison date, key, side) -> partial min(struct) per side
          -> one Exchange(comparison date, key) -> final min -> status
 
-The partial phase collapses hot keys map-side, so one shuffle of at most one
-row per key, comparison and map task does all the work.
+Both roles of a row come from one scan (``explode`` over a two-element
+array), and the partial phase collapses hot keys map-side, so one shuffle of
+at most one row per key, comparison and map task does all the work.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.fingerprint import concat_fingerprint
+from snapdiff.functions.keys import key_is_complete
 from snapdiff.operators.dedupe import first_by_order_struct
 from snapdiff.operators.rules import DELETE, INSERT, UPDATE
 from snapdiff.operators.snapshot import SNAPSHOT_COLUMN
@@ -33,13 +35,6 @@ _OLD = "__old"
 _CMP = "__cmp_date"
 
 
-def previous_dates(spark: SparkSession, dates: Sequence[dt.date]) -> DataFrame:
-    """``(snapshot, next_snapshot)`` pairs of consecutive dates; a handful of rows."""
-    ordered = sorted(dates)
-    pairs = [(d, n) for d, n in zip(ordered, ordered[1:])]
-    return spark.createDataFrame(pairs, f"{SNAPSHOT_COLUMN} date, __next date")
-
-
 def compare_consecutive(
     rows: DataFrame,
     dates: Sequence[dt.date],
@@ -48,6 +43,7 @@ def compare_consecutive(
     hash_columns: Sequence[str],
     value_column: str,
     fingerprint: Fingerprint = concat_fingerprint,
+    key_inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Changes between each snapshot and the one before it.
 
@@ -56,6 +52,8 @@ def compare_consecutive(
     order:        survivor order within a key (ascending, NULLs last).
     hash_columns: survivor columns fingerprinted, in order (a NULL fingerprint never differs).
     value_column: column reported for the key (the newer survivor's value, else the older's).
+    key_inputs:   columns the key is NULL exactly when one of them is; the NULL
+                  test then reads them directly (pushed to the scan).
 
     Returns ``(anomesdia, key value, status, new_hash, old_hash)`` for every
     snapshot but the earliest: I (key only in the newer), D (only in the
@@ -67,19 +65,26 @@ def compare_consecutive(
         return spark.createDataFrame(
             [], f"{SNAPSHOT_COLUMN} date, {value_column} string, status string, new_hash string, old_hash string"
         )
-    pairs = previous_dates(spark, ordered)
-    keyed = rows.where(F.col(SNAPSHOT_COLUMN).isin(*ordered)).withColumn("__key", key).where(F.col("__key").isNotNull())
+    present = key_is_complete(list(key_inputs)) if key_inputs else key.isNotNull()
+    snapshot = F.col(SNAPSHOT_COLUMN)
     # Each row is the newer side of its own snapshot's comparison and the older
     # side of the next snapshot's; the earliest snapshot is never a newer side.
-    as_new = keyed.where(F.col(SNAPSHOT_COLUMN) != F.lit(ordered[0])).select(
-        "*", F.col(SNAPSHOT_COLUMN).alias(_CMP), F.lit(True).alias("__is_new")
+    # The date -> next date map is a literal with one entry per snapshot.
+    next_date = F.create_map(*[F.lit(x) for d, n in zip(ordered, ordered[1:]) for x in (d, n)])
+    roles = F.array(
+        F.when(snapshot != F.lit(ordered[0]), F.struct(snapshot.alias("cmp"), F.lit(True).alias("is_new"))),
+        F.when(
+            next_date[snapshot].isNotNull(),
+            F.struct(next_date[snapshot].alias("cmp"), F.lit(False).alias("is_new")),
+        ),
     )
-    # ``pairs`` has one row per snapshot, so this join is bounded by the
-    # number of snapshots and broadcast by construction.
-    as_old = keyed.join(F.broadcast(pairs), SNAPSHOT_COLUMN).select(
-        *keyed.columns, F.col("__next").alias(_CMP), F.lit(False).alias("__is_new")
+    columns = list(dict.fromkeys([*order, value_column, *hash_columns]))
+    tagged = (
+        rows.where(snapshot.isin(*ordered) & present)
+        .select(*columns, key.alias("__key"), F.explode(roles).alias("__role"))
+        .where(F.col("__role").isNotNull())
+        .select(*columns, "__key", F.col("__role.cmp").alias(_CMP), F.col("__role.is_new").alias("__is_new"))
     )
-    tagged = as_new.unionByName(as_old)
     survivor = first_by_order_struct(order, [value_column, *hash_columns])
     grouped = tagged.groupBy(_CMP, "__key").agg(
         F.min(F.when(F.col("__is_new"), survivor)).alias(_NEW),

@@ -37,6 +37,7 @@ def establishment_changes(lake: DataFrame, dates: Sequence) -> DataFrame:
         order=E.ESTABLISHMENT.dedupe_order,
         hash_columns=ESTABLISHMENT_HASHED,
         value_column="num_cpfcnpj14",
+        key_inputs=("num_cpfcnpj14",),
     )
 
 
