@@ -4,8 +4,9 @@ Lake rows arrive in file order, and rows of an older snapshot may arrive after
 rows of a newer one.  Each micro-batch is handled in ``foreachBatch``:
 
 1. the batch is reduced to one candidate survivor per (snapshot, key) and
-   written to ``staging/batch=<id>/anomesdia=<date>`` (overwritten if the
-   batch is replayed after a restart, so a replay never duplicates staging);
+   written to ``staging/batch=<id>/anomesdia=<date>``, and its snapshot dates
+   to ``dates/batch=<id>`` (both overwritten if the batch is replayed after a
+   restart, so a replay never duplicates them);
 2. for every snapshot the batch touched, the comparison with the previous
    snapshot and the next snapshot's comparison with it are recomputed from
    the staged rows of just those dates, and each result replaces the folder
@@ -58,6 +59,10 @@ class SnapshotChangeWriter:
     def staging(self) -> str:
         return f"{self.root}/staging"
 
+    @property
+    def dates(self) -> str:
+        return f"{self.root}/dates"
+
     @property
     def changes(self) -> str:
         return f"{self.root}/changes"
@@ -73,14 +78,22 @@ class SnapshotChangeWriter:
             F.min(first_by_order_struct(self.order, cols)).alias("__best")
         )
         reduced = best.select(SNAPSHOT_COLUMN, *[F.col(f"__best.{c}").alias(c) for c in cols])
-        reduced.write.mode("overwrite").partitionBy(SNAPSHOT_COLUMN).parquet(f"{self.staging}/batch={batch_id}")
+        batch_path = f"{self.staging}/batch={batch_id}"
+        reduced.write.mode("overwrite").partitionBy(SNAPSHOT_COLUMN).parquet(batch_path)
+        # The snapshot dates of this batch go to a tiny table of their own, so
+        # listing all dates later never scans the staged rows of every batch.
+        dates_path = f"{self.dates}/batch={batch_id}"
+        staged_batch = spark.read.parquet(batch_path).select(SNAPSHOT_COLUMN).distinct()
+        staged_batch.coalesce(1).write.mode("overwrite").parquet(dates_path)
 
         # Dates are one value per snapshot: a handful reach the driver.
-        touched = sorted(r[0] for r in reduced.select(SNAPSHOT_COLUMN).distinct().collect())
+        touched = sorted(r[0] for r in spark.read.parquet(dates_path).collect())
         if not touched:
             return
         staged = self.read_staging(spark)
-        all_dates = sorted(r[0] for r in staged.select(SNAPSHOT_COLUMN).distinct().collect())
+        all_dates = sorted(
+            r[0] for r in spark.read.parquet(self.dates).select(SNAPSHOT_COLUMN).distinct().collect()
+        )
         for d in self._affected(touched, all_dates):
             self._recompute(staged, all_dates, d)
 
