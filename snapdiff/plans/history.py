@@ -61,7 +61,8 @@ def consecutive_changes_sql(date_filter: str) -> str:
     """Changes between consecutive snapshots (among those passing ``date_filter``) as DuckDB SQL."""
     return f"""
 WITH s AS ({_survivors_sql(date_filter)}),
-d AS (SELECT anomesdia, lag(anomesdia) OVER (ORDER BY anomesdia) AS prev FROM (SELECT DISTINCT anomesdia FROM s)),
+d AS (SELECT anomesdia, lag(anomesdia) OVER (ORDER BY anomesdia) AS prev
+      FROM (SELECT DISTINCT anomesdia FROM customer_lake WHERE {date_filter})),
 n AS (SELECT s.*, d.prev FROM s JOIN d USING (anomesdia) WHERE d.prev IS NOT NULL),
 o AS (SELECT s.*, d.anomesdia AS cmp FROM s JOIN d ON s.anomesdia = d.prev),
 j AS (

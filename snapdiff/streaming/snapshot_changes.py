@@ -73,7 +73,9 @@ class SnapshotChangeWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = self._columns()
-        keyed = batch.select(SNAPSHOT_COLUMN, *cols, self.key().alias("__key")).where(F.col("__key").isNotNull())
+        # Rows without a key keep one candidate per snapshot, so a snapshot whose
+        # rows all lack a key still counts as a snapshot (comparisons skip them).
+        keyed = batch.select(SNAPSHOT_COLUMN, *cols, self.key().alias("__key"))
         best = keyed.groupBy(SNAPSHOT_COLUMN, "__key").agg(
             F.min(first_by_order_struct(self.order, cols)).alias("__best")
         )
@@ -83,16 +85,22 @@ class SnapshotChangeWriter:
         # The snapshot dates of this batch go to a tiny table of their own, so
         # listing all dates later never scans the staged rows of every batch.
         dates_path = f"{self.dates}/batch={batch_id}"
-        staged_batch = spark.read.parquet(batch_path).select(SNAPSHOT_COLUMN).distinct()
+        date_schema = f"{SNAPSHOT_COLUMN} date"
+        staged_batch = spark.read.schema(date_schema).parquet(batch_path).select(SNAPSHOT_COLUMN).distinct()
         staged_batch.coalesce(1).write.mode("overwrite").parquet(dates_path)
 
         # Dates are one value per snapshot: a handful reach the driver.
-        touched = sorted(r[0] for r in spark.read.parquet(dates_path).collect())
+        touched = sorted(r[0] for r in spark.read.schema(date_schema).parquet(dates_path).collect())
         if not touched:
             return
         staged = self.read_staging(spark)
         all_dates = sorted(
-            r[0] for r in spark.read.parquet(self.dates).select(SNAPSHOT_COLUMN).distinct().collect()
+            r[0]
+            for r in spark.read.schema(f"{date_schema}, batch bigint")
+            .parquet(self.dates)
+            .select(SNAPSHOT_COLUMN)
+            .distinct()
+            .collect()
         )
         for d in self._affected(touched, all_dates):
             self._recompute(staged, all_dates, d)

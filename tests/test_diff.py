@@ -227,3 +227,14 @@ def test_run_stops_at_the_first_failing_entity(spark, tmp_path):
     assert report.counts == {"CNPJ9": {"I": 3}, "CNPJ14": {"I": 4}}
     assert rows(combined, "entity", "status") == sorted([("CNPJ9", "I")] * 3 + [("CNPJ14", "I")] * 4, key=repr)
     assert report.summary_json() == {"CNPJ9": '{"I":3}', "CNPJ14": '{"I":4}'}
+
+
+def test_snapshot_without_usable_keys_deletes_everything(spark):
+    from snapdiff.plans.history import establishment_changes
+
+    d20, d30 = dt.date(2024, 10, 20), dt.date(2024, 10, 30)
+    # Made-up lake: the newer snapshot has rows, none with a tax id.
+    lk = lake(spark, [dict(num_cpfcnpj14="1000101", anomesdia=d20), dict(num_cpfcnpj14=None, anomesdia=d30)])
+    assert rows(establishment_changes(lk, [d20, d30]), "anomesdia", "num_cpfcnpj14", "status") == [
+        (d30, "1000101", "D")
+    ]

@@ -51,6 +51,7 @@ def test_next_state_keeps_rows_that_took_no_part(spark, folder):
 def _brute_force_replay(pdf: pd.DataFrame) -> list[tuple]:
     """Replay by hand: survivors per snapshot, then I/U/D against a carried dict state."""
     order = list(E.ESTABLISHMENT.dedupe_order)
+    days = sorted(pdf["anomesdia"].unique())
     pdf = pdf[pdf["num_cpfcnpj14"].notna()].copy()
 
     def norm(x: str) -> str:
@@ -61,7 +62,7 @@ def _brute_force_replay(pdf: pd.DataFrame) -> list[tuple]:
     pdf["k"] = pdf["num_cpfcnpj14"].map(norm)
     state: dict[str, str | None] = {}
     out = []
-    for day in sorted(pdf["anomesdia"].unique()):
+    for day in days:
         snap = pdf[pdf["anomesdia"] == day]
         survivors = {}
         for k, group in snap.groupby("k"):

@@ -88,3 +88,14 @@ def test_page_stream_counts_retried_pages_once_across_restarts(spark, tmp_path):
         start_page_ingestion(pages, out, ckpt).awaitTermination()
     got = rows(spark.read.parquet(out), "page_no", "accountid")
     assert got == [(1, "id-1"), (1, "id-2"), (3, "id-3")]
+
+
+def test_lake_stream_counts_a_snapshot_without_usable_keys(spark, tmp_path):
+    source = tmp_path / "lake_files"
+    _land(lake(spark, [_est("1000101", "ONE", D10), _est("1000101", "ONE", D20)]), tmp_path / "s0", source)
+    _run_lake_stream(spark, source, tmp_path)
+    # Made-up rows whose tax id is missing: they take no part, but their
+    # snapshot still exists, so the establishment it lacks is a delete there.
+    _land(lake(spark, [dict(num_cpfcnpj14=None, anomesdia=D30)]), tmp_path / "s1", source)
+    final = _run_lake_stream(spark, source, tmp_path)
+    assert rows(final, "anomesdia", "num_cpfcnpj14", "status") == [(D30, "1000101", "D")]
