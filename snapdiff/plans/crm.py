@@ -12,7 +12,7 @@ from snapdiff.sources.crm import account_records, explode_records, parse_timesta
 from snapdiff.sources.sinks import write_table
 from snapdiff.sources.tables import read_lake, read_table
 from snapdiff.sources.versioned import read_current, write_version
-from snapdiff.sources.workspace import new_run_id, source_tag, workspace_path
+from snapdiff.sources.workspace import LAYOUT_VERSION, new_run_id, source_tag, workspace_path
 
 PAGES_TABLE = "crm_pages"
 
@@ -89,7 +89,7 @@ def crm_pages_records(pages: DataFrame) -> DataFrame:
 def crm_accounts_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current row of every CRM account, upserted into a table keyed by account id."""
     pages = read_table(spark, tables_dir, PAGES_TABLE)
-    root = workspace_path(spark, "crm", "accounts_latest", source_tag(tables_dir))
+    root = workspace_path(spark, "crm", LAYOUT_VERSION, "accounts_latest", source_tag(tables_dir))
     table = upsert_latest(spark, root, crm_pages_records(pages), new_run_id())
     return table.select(*_LATEST_COLUMNS)
 

@@ -15,7 +15,7 @@ from snapdiff.functions.codes import normalize_code
 from snapdiff.plans import entities as E
 from snapdiff.plans.history import ESTABLISHMENT_HASHED
 from snapdiff.sources.tables import LAKE_TABLE, table_path
-from snapdiff.sources.workspace import source_tag, workspace_path
+from snapdiff.sources.workspace import LAYOUT_VERSION, source_tag, workspace_path
 from snapdiff.streaming.crm_pages import start_page_ingestion
 from snapdiff.streaming.snapshot_changes import SnapshotChangeWriter, start_snapshot_changes
 
@@ -30,7 +30,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def stream_crm_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest CRM result pages as they arrive into a table of records."""
-    root = workspace_path(spark, "streams", "crm_pages", source_tag(tables_dir))
+    root = workspace_path(spark, "streams", LAYOUT_VERSION, "crm_pages", source_tag(tables_dir))
     query = start_page_ingestion(table_stream(spark, tables_dir, PAGES_TABLE), f"{root}/records", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/records")
@@ -48,7 +48,7 @@ def establishment_change_writer(root: str) -> SnapshotChangeWriter:
 
 def stream_establishment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot, the establishments changed since the previous snapshot, from the lake as a stream."""
-    root = workspace_path(spark, "streams", "establishment_changes", source_tag(tables_dir))
+    root = workspace_path(spark, "streams", LAYOUT_VERSION, "establishment_changes", source_tag(tables_dir))
     writer = establishment_change_writer(root)
     query = start_snapshot_changes(table_stream(spark, tables_dir, LAKE_TABLE), writer, f"{root}/checkpoint")
     query.awaitTermination()

@@ -47,3 +47,8 @@ def new_run_id(prefix: str = "run") -> str:
 def source_tag(path: str) -> str:
     """A short stable name for a source folder, to keep per-source tables apart."""
     return hashlib.sha256(path.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+# Layout version of folders that persist across runs (stream checkpoints and
+# outputs, versioned tables); bumped whenever their schema changes.
+LAYOUT_VERSION = "v1"
