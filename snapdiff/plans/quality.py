@@ -104,29 +104,36 @@ _VERSION_COLUMNS = ("des_nome_cliente_razao_social", "cod_hierarquia_gq_segmento
 def lake_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot: rows, repeated rows, NULL tax ids, conflicting establishments, rows without an account key.
 
-    Plan: one aggregate over all columns gives the distinct rows with their
-    multiplicity (partial counts per map task first); conflicts come from a
-    second aggregate over those distinct rows, where a tax id conflicts when
-    the smallest and greatest versions of its tracked values differ (no
-    distinct-count, no collected group).
+    Distinct rows are counted by grouping on the snapshot and a SHA-256 digest
+    of the row's compact JSON encoding (unambiguous, NULL-safe), so the shuffle
+    carries 32 bytes per row instead of every column; identical rows share
+    their flags, which ride along as boolean maxima.  A tax id conflicts when
+    the smallest and greatest versions of its tracked values differ, a second
+    aggregate with a map-side phase (no distinct count, no collected group).
     """
     lake = read_lake(spark, tables_dir)
-    distinct_rows = lake.groupBy(*lake.columns).agg(F.count(F.lit(1)).alias("__n"))
+    text_columns = [c for c in lake.columns if c != SNAPSHOT_COLUMN]
+    digest = F.unhex(F.sha2(F.to_json(F.array(*[F.col(c) for c in text_columns])), 256))
+    no_account_key = ~key_is_complete(["num_agencia", "num_conta", "num_conta_dac"])
+    per_row = lake.groupBy(SNAPSHOT_COLUMN, digest.alias("__row")).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.max(F.col("num_cpfcnpj14").isNull()).alias("__null_tax_id"),
+        F.max(no_account_key).alias("__no_account_key"),
+    )
+    rows = per_row.groupBy(SNAPSHOT_COLUMN).agg(
+        F.sum("__n").alias("n_rows"),
+        (F.sum("__n") - F.count(F.lit(1))).alias("n_repeated_rows"),
+        F.sum(F.when(F.col("__null_tax_id"), F.col("__n")).otherwise(0)).alias("n_null_tax_id"),
+        F.sum(F.when(F.col("__no_account_key"), F.col("__n")).otherwise(0)).alias("n_rows_without_account_key"),
+    )
     version = F.struct(*_VERSION_COLUMNS)
     conflicts = (
-        distinct_rows.where(F.col("num_cpfcnpj14").isNotNull())
+        lake.where(F.col("num_cpfcnpj14").isNotNull())
         .groupBy(SNAPSHOT_COLUMN, "num_cpfcnpj14")
         .agg(F.min(version).alias("__lo"), F.max(version).alias("__hi"))
         .groupBy(SNAPSHOT_COLUMN)
         .agg(F.count_if(F.col("__lo") != F.col("__hi")).alias("n_conflicting_establishments"))
     )
-    no_account_key = ~key_is_complete(["num_agencia", "num_conta", "num_conta_dac"])
-    rows = distinct_rows.groupBy(SNAPSHOT_COLUMN).agg(
-        F.sum("__n").alias("n_rows"),
-        (F.sum("__n") - F.count(F.lit(1))).alias("n_repeated_rows"),
-        F.sum(F.when(F.col("num_cpfcnpj14").isNull(), F.col("__n")).otherwise(0)).alias("n_null_tax_id"),
-        F.sum(F.when(no_account_key, F.col("__n")).otherwise(0)).alias("n_rows_without_account_key"),
-    )
     joined = rows.join(conflicts, SNAPSHOT_COLUMN, "left")
     return joined.select(
         SNAPSHOT_COLUMN,

@@ -238,3 +238,21 @@ def test_snapshot_without_usable_keys_deletes_everything(spark):
     assert rows(establishment_changes(lk, [d20, d30]), "anomesdia", "num_cpfcnpj14", "status") == [
         (d30, "1000101", "D")
     ]
+
+
+def test_quality_report_keeps_null_empty_and_text_null_apart(spark, tmp_path):
+    from snapdiff.plans.quality import lake_quality_report
+
+    base = dict(num_cpfcnpj14="1000101", num_agencia="1", num_conta="2", num_conta_dac="3")
+    # Made-up rows: one exact repeat, and names that differ only as NULL, '' and the text "null".
+    made_up = [
+        dict(base, des_nome_cliente_razao_social="A"),
+        dict(base, des_nome_cliente_razao_social="A"),
+        dict(base, des_nome_cliente_razao_social=None),
+        dict(base, des_nome_cliente_razao_social=""),
+        dict(base, des_nome_cliente_razao_social="null"),
+        dict(num_cpfcnpj14=None, des_nome_cliente_razao_social="B"),
+    ]
+    lake(spark, made_up).write.parquet(str(tmp_path / "customer_lake.parquet"))
+    report = lake_quality_report(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in report] == [(dt.date(2024, 10, 30), 6, 1, 1, 1, 1)]
