@@ -127,3 +127,20 @@ def select_records(
     if condition is not None:
         records = records.where(F.coalesce(condition, F.lit(False)))
     return records.select(*fields)
+
+
+def read_page_files(spark, path: str, entity_set: str = "accounts", page_number_pattern: str = r"(\d+)") -> DataFrame:
+    """Exported result pages stored one JSON body per file, in the shape of the page table.
+
+    Files are read in parallel, each whole; the page number is the first run of
+    digits in the file name (``page-00042.json`` is page 42), the fetch time is
+    the file's modification time and the page id a hash of its path.
+    """
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("page_id"),
+        F.lit(entity_set).alias("entity_set"),
+        F.regexp_extract(F.col("_metadata.file_name"), page_number_pattern, 1).cast("int").alias("page_no"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )

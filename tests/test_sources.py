@@ -154,3 +154,17 @@ def test_delta_written_by_status_reads_back_unchanged(spark, tmp_path):
     # Writing the same run again replaces it; an empty delta reads back empty.
     assert write_delta(delta.limit(0), path) == {}
     assert read_delta(spark, path, delta.schema).count() == 0
+
+
+def test_exported_page_files_read_like_the_page_table(spark, tmp_path):
+    from snapdiff.sources.crm import read_page_files
+
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    (folder / "page-00001.json").write_text(json.dumps(_page([REC_A, REC_B]), indent=2), encoding="utf-8")
+    (folder / "page-00002.json").write_text(json.dumps({"error": {"code": "made-up"}}), encoding="utf-8")
+    (folder / "page-00003.json").write_text(json.dumps(_page([REC_C], next_link=False), ensure_ascii=True), encoding="utf-8")
+    pages = read_page_files(spark, str(folder))
+    assert rows(pages, "page_no") == [(1,), (2,), (3,)]
+    records = account_records(pages)
+    assert rows(records, "page_no", "accountid") == [(1, "a-1"), (1, "b-2"), (3, "c-3")]
