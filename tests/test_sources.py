@@ -106,6 +106,8 @@ def test_state_csv_keeps_codes_as_text(spark, tmp_path):
         'r2, 123,"Aspas ""duplas""",,h2,,\n',
         encoding="utf-8",
     )
+    inferred = read_state_csv(spark, str(path), infer_schema=True)
+    assert dict(inferred.dtypes)["numerocnpj9"] != "string"
     got = rows(read_state_csv(spark, str(path)))
     assert got == [
         ("r1", "000958267", "Empresa, com vírgula", "c1", "h1", "A", "20240101"),
