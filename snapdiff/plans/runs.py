@@ -15,7 +15,8 @@
    the delta to ``<root>/<run_id>/<entity>/status=X``; counts per status are
    observed during that write;
 4. stops at the first failing entity, skipping later ones;
-5. writes the counts and their JSON summary next to the deltas.
+5. writes the counts per entity and status, with their JSON rendering, next
+   to the deltas (``_summary``).
 
 Writing with ``overwrite`` per entity folder means a rerun of the same run id
 replaces what an interrupted attempt left, never appends to it.
@@ -167,9 +168,9 @@ def _run_entities(
 
 
 def _write_summary(spark: SparkSession, report: RunReport) -> None:
+    """One small JSON table per run: per entity, its counts by status and their JSON."""
     rows = [(e, s, n) for e, c in report.counts.items() for s, n in sorted(c.items())]
     counts = spark.createDataFrame(rows, "entity string, status string, n bigint")
-    counts.coalesce(1).write.mode("overwrite").json(f"{report.root}/{report.run_id}/_counts")
     summary = summarise_counts(counts)
     summary.coalesce(1).write.mode("overwrite").json(f"{report.root}/{report.run_id}/_summary")
     log.info("run %s summary: %s", report.run_id, report.summary_json())
