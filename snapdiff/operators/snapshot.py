@@ -36,18 +36,19 @@ def snapshot_dates(lake: DataFrame, column: str = SNAPSHOT_COLUMN) -> list[dt.da
 
 
 def select_snapshot(
-    lake: DataFrame, date: dt.date | str | None = None, column: str = SNAPSHOT_COLUMN
+    lake: DataFrame, date: dt.date | str | None = None, column: str = SNAPSHOT_COLUMN, *, checked: bool = False
 ) -> DataFrame:
     """Rows of one snapshot, the latest by default.
 
     Rows keep their snapshot whatever their position in the files.  Asking for
-    a date without rows is an error, never an empty result.
+    a date without rows is an error, never an empty result; ``checked=True``
+    skips that check for a date just resolved from the same lake.
     """
     if date is None:
         date = latest_snapshot_date(lake, column)
     else:
         if isinstance(date, str):
             date = dt.date.fromisoformat(date)
-        if lake.where(F.col(column) == F.lit(date)).limit(1).count() == 0:
+        if not checked and lake.where(F.col(column) == F.lit(date)).limit(1).count() == 0:
             raise SnapshotNotFound(f"no lake rows for {column} = {date.isoformat()}")
     return lake.where(F.col(column) == F.lit(date))

@@ -30,9 +30,14 @@ def entity_delta(
     snapshot: dt.date | None = None,
     include_unchanged: bool = False,
     rule: StatusRule | None = None,
+    snapshot_checked: bool = False,
 ) -> DataFrame:
-    """Delta of one entity: the lake snapshot (latest by default) against its state table."""
-    lake = select_snapshot(read_lake(spark, tables_dir), snapshot)
+    """Delta of one entity: the lake snapshot (latest by default) against its state table.
+
+    A given ``snapshot`` date must have rows; ``snapshot_checked=True`` skips
+    that check when the date was just resolved from the same lake.
+    """
+    lake = select_snapshot(read_lake(spark, tables_dir), snapshot, checked=snapshot_checked)
     state = read_table(spark, tables_dir, state_table)
     return diff(lake, state, spec, include_unchanged=include_unchanged, rule=rule)
 

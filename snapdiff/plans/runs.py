@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from snapdiff.operators.counts import run_summary as summarise_counts
 from snapdiff.operators.counts import status_counts as count_statuses
 from snapdiff.operators.diff import diff
+from snapdiff.operators.snapshot import latest_snapshot_date
 from snapdiff.operators.snapshot import select_snapshot as select_lake_snapshot
 from snapdiff.operators.spec import STATUS, EntitySpec
 from snapdiff.plans import entities as E
@@ -230,11 +231,15 @@ UNION ALL SELECT 'CONTA', [num_agencia, numeroconta], status, hash FROM ({DELTA_
 
 
 def _deltas_with_unchanged(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The four current deltas with unchanged rows kept, over one resolved snapshot date."""
+    latest = {"snapshot": latest_snapshot_date(read_lake(spark, tables_dir)), "snapshot_checked": True}
     return {
-        E.CNPJ9: entity_delta(spark, tables_dir, E.ROOT, "state_root", include_unchanged=True),
-        E.CNPJ14: entity_delta(spark, tables_dir, E.ESTABLISHMENT, "state_establishment", include_unchanged=True),
-        E.CARTEIRA: entity_delta(spark, tables_dir, E.PORTFOLIO, "state_portfolio"),
-        E.CONTA: entity_delta(spark, tables_dir, E.ACCOUNT, "state_account", include_unchanged=True),
+        E.CNPJ9: entity_delta(spark, tables_dir, E.ROOT, "state_root", include_unchanged=True, **latest),
+        E.CNPJ14: entity_delta(
+            spark, tables_dir, E.ESTABLISHMENT, "state_establishment", include_unchanged=True, **latest
+        ),
+        E.CARTEIRA: entity_delta(spark, tables_dir, E.PORTFOLIO, "state_portfolio", **latest),
+        E.CONTA: entity_delta(spark, tables_dir, E.ACCOUNT, "state_account", include_unchanged=True, **latest),
     }
 
 

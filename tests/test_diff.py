@@ -256,3 +256,14 @@ def test_quality_report_keeps_null_empty_and_text_null_apart(spark, tmp_path):
     lake(spark, made_up).write.parquet(str(tmp_path / "customer_lake.parquet"))
     report = lake_quality_report(spark, str(tmp_path)).collect()
     assert [tuple(r) for r in report] == [(dt.date(2024, 10, 30), 6, 1, 1, 1, 1)]
+
+
+def test_entity_delta_rejects_a_date_without_rows(spark):
+    import os
+
+    from conftest import tables_root
+    from snapdiff.plans.deltas import entity_delta
+
+    with pytest.raises(SnapshotNotFound):
+        entity_delta(spark, os.path.join(tables_root(), "sf0.001"), E.ESTABLISHMENT, "state_establishment",
+                     snapshot=dt.date(1999, 1, 1))
