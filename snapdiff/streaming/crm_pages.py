@@ -18,14 +18,32 @@ from pyspark.sql.streaming import StreamingQuery
 from snapdiff.sources.crm import explode_records, typed_account_records
 
 
-def page_records_stream(pages: DataFrame, entity_set: str = "accounts") -> DataFrame:
-    """Typed records of a stream of pages, each page number counted once."""
-    unique = pages.where(F.col("entity_set") == F.lit(entity_set)).dropDuplicates(["entity_set", "page_no"])
+def page_records_stream(
+    pages: DataFrame, entity_set: str = "accounts", retry_window: str | None = None
+) -> DataFrame:
+    """Typed records of a stream of pages, each page number counted once.
+
+    By default every page number seen is remembered, so a retry is dropped
+    however late it arrives.  ``retry_window`` (e.g. ``"1 day"``) bounds that
+    state instead: page numbers are forgotten once the fetch-time watermark
+    passes them, and a retry arriving later than that would be counted again.
+    """
+    accounts = pages.where(F.col("entity_set") == F.lit(entity_set))
+    if retry_window is None:
+        unique = accounts.dropDuplicates(["entity_set", "page_no"])
+    else:
+        unique = accounts.withWatermark("fetched_at", retry_window).dropDuplicatesWithinWatermark(
+            ["entity_set", "page_no"]
+        )
     return typed_account_records(explode_records(unique))
 
 
 def start_page_ingestion(
-    pages: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
+    pages: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    retry_window: str | None = None,
 ) -> StreamingQuery:
     """Start appending the records of a page stream to a Parquet table.
 
@@ -33,7 +51,7 @@ def start_page_ingestion(
     query keeps running and picks up new page files as they land.
     """
     writer = (
-        page_records_stream(pages)
+        page_records_stream(pages, retry_window=retry_window)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", output_path)

@@ -99,3 +99,18 @@ def test_lake_stream_counts_a_snapshot_without_usable_keys(spark, tmp_path):
     _land(lake(spark, [dict(num_cpfcnpj14=None, anomesdia=D30)]), tmp_path / "s1", source)
     final = _run_lake_stream(spark, source, tmp_path)
     assert rows(final, "anomesdia", "num_cpfcnpj14", "status") == [(D30, "1000101", "D")]
+
+
+def test_page_stream_with_a_bounded_retry_window(spark, tmp_path):
+    source = tmp_path / "pages"
+    ts = dt.datetime(2024, 10, 30, 1, 0)
+    # Made-up CRM page: one record, fetched twice within the retry window.
+    body = json.dumps({"value": [{"accountid": "id-9", "statecode": 0}]})
+    batch = [(1, "accounts", 7, ts, body), (2, "accounts", 7, ts + dt.timedelta(minutes=5), body)]
+    schema = {"page_id": "bigint", "page_no": "int", "fetched_at": "timestamp"}
+    cols = ["page_id", "entity_set", "page_no", "fetched_at", "body"]
+    _land(table(spark, cols, batch, schema), tmp_path / "b0", source)
+    pages = spark.readStream.schema(table(spark, cols, [], schema).schema).parquet(str(source))
+    out = str(tmp_path / "records")
+    start_page_ingestion(pages, out, str(tmp_path / "ckpt"), retry_window="1 hour").awaitTermination()
+    assert rows(spark.read.parquet(out), "page_no", "accountid") == [(7, "id-9")]
