@@ -48,6 +48,7 @@ def dedupe_by_key(
     keys: Sequence[str],
     order: Sequence[str],
     payload: Sequence[str] = (),
+    pre_distinct: bool = False,
 ) -> DataFrame:
     """One row per ``keys``: the first by ``order``, each ascending, NULLs last.
 
@@ -55,10 +56,18 @@ def dedupe_by_key(
     columns of the surviving row.  Rows tied on every ``order`` column are
     resolved by the payload columns, so the result never depends on input
     order or partitioning.
+
+    ``pre_distinct=True`` first removes repeated combinations with a hash
+    aggregate (no sort, partial per map task).  It pays off when the
+    combinations are far fewer than the rows, as for portfolios, whose number
+    does not grow with the customers; it costs one more, small, exchange.
     """
     keys = list(keys)
     order = [c for c in order if c not in keys]
     extra = [c for c in dict.fromkeys(payload) if c not in order and c not in keys]
+    rows = df.select(*keys, *order, *extra)
+    if pre_distinct:
+        rows = rows.distinct()
     ranking = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order + extra])
-    ranked = df.select(*keys, *order, *extra).withColumn(_RANK, F.row_number().over(ranking))
+    ranked = rows.withColumn(_RANK, F.row_number().over(ranking))
     return ranked.where(F.col(_RANK) == 1).drop(_RANK)

@@ -79,7 +79,7 @@ def prepare_lake(lake: DataFrame, spec: EntitySpec) -> DataFrame:
     key_cols = [LAKE_KEY_PREFIX + n for n in spec.key_names]
     df = keyed_lake(lake, spec, complete_keys=True)
     if spec.dedupe_order is not None:
-        df = dedupe_by_key(df, key_cols, spec.dedupe_order, spec.lake_payload)
+        df = dedupe_by_key(df, key_cols, spec.dedupe_order, spec.lake_payload, pre_distinct=spec.few_keys)
     for name, expr in spec.lake_derived:
         df = df.withColumn(name, expr())
     lake_hash = spec.lake_hash() if spec.lake_hash is not None else F.lit(None).cast("string")

@@ -87,6 +87,9 @@ class EntitySpec:
     key_columns:   delta columns that identify a row, for combined views.
     state_columns: state columns carried to the alignment (all when empty).
     lake_filter_columns: lake columns ``lake_filter`` reads.
+    few_keys:      the entity has few distinct keys (and lake combinations)
+                   compared with lake rows, so deduplication first collapses
+                   repeated rows with a hash aggregate.
     """
 
     name: str
@@ -103,6 +106,7 @@ class EntitySpec:
     key_columns: tuple[str, ...] = ()
     state_columns: tuple[str, ...] = field(default=())
     lake_filter_columns: tuple[str, ...] = ()
+    few_keys: bool = False
 
     @property
     def key_names(self) -> tuple[str, ...]:

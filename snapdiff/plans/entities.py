@@ -219,6 +219,7 @@ PORTFOLIO = EntitySpec(
     dedupe_order=_PORTFOLIO_ORDER,
     lake_payload=_PORTFOLIO_ORDER + ("des_segmentacao", "cod_hierarquia_gq_segmento"),
     lake_derived=(("tipo_carteira", portfolio_type),),
+    few_keys=True,
     lake_hash=None,
     state_hash=None,
     rule=by_presence,
@@ -249,6 +250,7 @@ PORTFOLIO_LEGACY = EntitySpec(
     key=(_SEGMENT, _PLATFORM, _MANAGER),
     dedupe_order=_PORTFOLIO_LEGACY_ORDER,
     lake_payload=_PORTFOLIO_LEGACY_ORDER + ("cod_hierarquia_gq_segmento",),
+    few_keys=True,
     lake_hash=lambda: concat_fingerprint(
         ["cod_hierarquia_gq_segmento", "cod_hierarquia_plataforma", "cod_hierarquia_gerente"]
     ),
