@@ -108,8 +108,10 @@ def lake_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the row's compact JSON encoding (unambiguous, NULL-safe), so the shuffle
     carries 32 bytes per row instead of every column; identical rows share
     their flags, which ride along as boolean maxima.  A tax id conflicts when
-    the smallest and greatest versions of its tracked values differ, a second
-    aggregate with a map-side phase (no distinct count, no collected group).
+    it has two or more distinct versions of its tracked values: distinct
+    versions, then versions per tax id, both hash aggregates with map-side
+    phases (no sort, no collected group).  This measured faster than taking
+    the smallest and greatest version per tax id (a sort-based aggregate).
     """
     lake = read_lake(spark, tables_dir)
     text_columns = [c for c in lake.columns if c != SNAPSHOT_COLUMN]
@@ -126,13 +128,14 @@ def lake_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("__null_tax_id"), F.col("__n")).otherwise(0)).alias("n_null_tax_id"),
         F.sum(F.when(F.col("__no_account_key"), F.col("__n")).otherwise(0)).alias("n_rows_without_account_key"),
     )
-    version = F.struct(*_VERSION_COLUMNS)
     conflicts = (
         lake.where(F.col("num_cpfcnpj14").isNotNull())
+        .select(SNAPSHOT_COLUMN, "num_cpfcnpj14", *_VERSION_COLUMNS)
+        .distinct()
         .groupBy(SNAPSHOT_COLUMN, "num_cpfcnpj14")
-        .agg(F.min(version).alias("__lo"), F.max(version).alias("__hi"))
+        .agg(F.count(F.lit(1)).alias("__versions"))
         .groupBy(SNAPSHOT_COLUMN)
-        .agg(F.count_if(F.col("__lo") != F.col("__hi")).alias("n_conflicting_establishments"))
+        .agg(F.count_if(F.col("__versions") >= 2).alias("n_conflicting_establishments"))
     )
     joined = rows.join(conflicts, SNAPSHOT_COLUMN, "left")
     return joined.select(
