@@ -271,3 +271,51 @@ UNION ALL SELECT anomesdia, 'CNPJ14', count(DISTINCT num_cpfcnpj14) FROM custome
 UNION ALL SELECT anomesdia, 'CONTA', count(DISTINCT (num_agencia, num_conta, num_conta_dac)) FROM customer_lake
   WHERE num_agencia IS NOT NULL AND num_conta IS NOT NULL AND num_conta_dac IS NOT NULL GROUP BY ALL
 """
+
+
+# --- referential integrity of the stored state ----------------------------------------
+
+ROOT_UNSET = "ROOT_UNSET"
+ROOT_MISSING = "ROOT_MISSING"
+ROOT_MISMATCH = "ROOT_MISMATCH"
+
+
+def state_orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored establishments whose link to their stored root is broken.
+
+    Each distinct stored establishment row is checked against the stored
+    roots through its ``cnpj9id``: the first problem found is reported, a link
+    that is not set, a root id the state does not hold, or a root whose code
+    differs from the establishment's root (after zero padding is removed).
+    Copies of a row are reported once.
+    """
+    establishments = read_table(spark, tables_dir, "state_establishment").select(
+        "id", "cnpj", "cnpj9", "cnpj9id"
+    ).distinct()
+    roots = (
+        read_table(spark, tables_dir, "state_root")
+        .select(F.col("id").alias("__root_id"), normalize_code("numerocnpj9").alias("__root_code"))
+        .distinct()
+    )
+    linked = establishments.join(roots, establishments["cnpj9id"] == roots["__root_id"], "left")
+    issue = (
+        F.when(F.col("cnpj9id").isNull(), F.lit(ROOT_UNSET))
+        .when(F.col("__root_id").isNull(), F.lit(ROOT_MISSING))
+        .when(~F.coalesce(normalize_code("cnpj9") == F.col("__root_code"), F.lit(False)), F.lit(ROOT_MISMATCH))
+    )
+    return linked.select("id", "cnpj", "cnpj9", "cnpj9id", issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+STATE_ORPHAN_LINKS_SQL = f"""
+WITH e AS (SELECT DISTINCT id, cnpj, cnpj9, cnpj9id FROM state_establishment),
+r AS (SELECT DISTINCT id AS root_id, {norm("numerocnpj9")} AS root_code FROM state_root),
+j AS (SELECT e.*, r.root_id, r.root_code FROM e LEFT JOIN r ON e.cnpj9id = r.root_id),
+t AS (
+  SELECT id, cnpj, cnpj9, cnpj9id,
+         CASE WHEN cnpj9id IS NULL THEN 'ROOT_UNSET'
+              WHEN root_id IS NULL THEN 'ROOT_MISSING'
+              WHEN NOT coalesce({norm("cnpj9")} = root_code, false) THEN 'ROOT_MISMATCH' END AS issue
+  FROM j
+)
+SELECT * FROM t WHERE issue IS NOT NULL
+"""

@@ -60,6 +60,7 @@ PAIRS = {
     "lake_quality_report": (quality.lake_quality_report, quality.LAKE_QUALITY_REPORT_SQL),
     "state_key_duplicates": (quality.state_key_duplicates, quality.STATE_KEY_DUPLICATES_SQL),
     "lake_key_conflicts": (quality.lake_key_conflicts, quality.LAKE_KEY_CONFLICTS_SQL),
+    "state_orphan_links": (quality.state_orphan_links, quality.STATE_ORPHAN_LINKS_SQL),
     "scan_paged_json": (crm.scan_paged_json, crm.SCAN_PAGED_JSON_SQL),
     "scan_paged_json_subset": (crm.scan_paged_json_subset, crm.SCAN_PAGED_JSON_SUBSET_SQL),
     "fetch_crm_accounts": (crm.fetch_crm_accounts, crm.FETCH_CRM_ACCOUNTS_SQL),
