@@ -65,6 +65,7 @@ def test_root_state_with_text_code_is_filtered_or_kept_by_version(spark):
 
 
 def test_establishment_scenario(spark):
+    # Made-up establishments: one repeated three times, one renamed, one gone.
     same = dict(num_cpfcnpj="105", num_cpfcnpj14="10500092", id_chave_cliente="c105", des_nome_cliente_razao_social="EMPRESA 105", cod_hierarquia_gq_segmento="A", des_cpfcnpj14_status="CNPJ14 ATIVO")
     lk = lake(
         spark,
@@ -87,6 +88,7 @@ def test_establishment_scenario(spark):
 
 
 def _portfolio_lake(spark, seg, code, platform, manager, **extra):
+    # A made-up portfolio row.
     return lake(spark, [dict(des_segmentacao=seg, cod_hierarquia_gq_segmento=code, cod_hierarquia_plataforma=platform, cod_hierarquia_gerente=manager, cod_hierarquia_regiao="R", cod_celu_digl_ated="", cod_crtr_asst_celu_digl="", cod_plat_invt_clie="", cod_crtr_epct_invt="", **extra)])
 
 
@@ -117,6 +119,7 @@ def test_portfolio_attribute_change_is_invisible(spark):
 
 
 def _account_lake(spark, keys, seg="1", name="seg1", cust="A", manager="101"):
+    # Made-up accounts, one lake row per (branch, number, check digit).
     return lake(
         spark,
         [
@@ -170,6 +173,7 @@ def test_status_rules_truth_table(spark):
 
 
 def test_survivor_is_deterministic_under_repartitioning(spark):
+    # Made-up conflicting rows of one establishment.
     base = dict(num_cpfcnpj="9", num_cpfcnpj14="9000199", des_cpfcnpj14_status="ATIVO")
     variants = [
         dict(base, cod_hierarquia_gq_segmento="B", id_chave_cliente="x", des_nome_cliente_razao_social="ZETA"),
@@ -191,6 +195,7 @@ def test_survivor_is_deterministic_under_repartitioning(spark):
 
 
 def test_select_snapshot(spark):
+    # Made-up rows of two snapshots.
     lk = lake(spark, [dict(num_cpfcnpj="1", anomesdia=dt.date(2024, 10, 20)), dict(num_cpfcnpj="2", anomesdia=dt.date(2024, 10, 30)), dict(num_cpfcnpj="3", anomesdia=dt.date(2024, 10, 20))])
     assert rows(select_snapshot(lk), "num_cpfcnpj") == [("2",)]
     assert rows(select_snapshot(lk, "2024-10-20"), "num_cpfcnpj") == [("1",), ("3",)]
