@@ -21,6 +21,7 @@ def _one_column(spark, values, expr):
     return [r[0] for r in df.select(expr(F.col("x"))).collect()]
 
 
+# Made-up stored codes, including deliberately malformed ones.
 CODES = ["0010", "000", "12345678901", "C", "", " 742", "0-12", "N/D", "12\n", "007", None]
 
 
@@ -37,6 +38,7 @@ def test_normalize_code_is_textual_in_any_ansi_mode(spark, ansi):
 
 
 def test_head_office_loose_and_exact(spark):
+    # Made-up tax ids.
     ids = ["77100012", "12345600000112", "1000101", "1000201", "0001", "12", None]
     loose = _one_column(spark, ids, is_head_office)
     exact = _one_column(spark, ids, lambda c: is_head_office(c, exact=True))
@@ -96,7 +98,8 @@ def test_json_fingerprint_encoding(spark):
         df.select(json_fingerprint(["a", "b", "c"])).first()[0]
         == "12198dfa83602d0e152f552ef17b10bb8741ad1d5733439d11623fd11eafe10c"
     )
-    # Quotes, backslashes and control characters are escaped, other text is raw UTF-8.
+    # Quotes, backslashes and control characters are escaped, other text is raw UTF-8
+    # (made-up, deliberately awkward values).
     tricky = ['q"\\', "line\nbreak\x01", None, "ação"]
     df = spark.createDataFrame([tuple(tricky)], "a string, b string, c string, d string")
     expected = hashlib.sha256(json.dumps(tricky, ensure_ascii=False, separators=(",", ":")).encode()).hexdigest()
@@ -104,6 +107,7 @@ def test_json_fingerprint_encoding(spark):
 
 
 def test_portfolio_type_first_populated_pair(spark):
+    # Made-up portfolio code pairs.
     rows = [
         ("700", "12", "81", "82", "91", "92"),  # manager present
         ("700", "", "81", "82", None, None),  # blank manager, SD pair
