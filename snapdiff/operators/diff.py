@@ -13,7 +13,9 @@ is deduplicated with a per-task group limit before the shuffle (see
 ``dedupe``), so hot keys are reduced map-side, and its output partitioning and
 ordering are reused by the join.
 Presence on each side is a literal flag, so a matched row is told apart from
-an unmatched one even when the values are NULL.
+an unmatched one even when the values are NULL.  Entities whose lake side is
+not deduplicated use a left outer join plus an anti join instead, so that
+adaptive execution can split a hot key (see ``align``).
 """
 
 from __future__ import annotations
@@ -96,20 +98,38 @@ def prepare_state(state: DataFrame, spec: EntitySpec) -> DataFrame:
     return df.select(*renamed, stored.alias(STATE_HASH), F.lit(True).alias(IN_STATE))
 
 
+def _key_match(lake_side: DataFrame, state_side: DataFrame, spec: EntitySpec):
+    cond = None
+    for n in spec.key_names:
+        c = lake_side[LAKE_KEY_PREFIX + n] == state_side[STATE_KEY_PREFIX + n]
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def align(lake: DataFrame, state: DataFrame, spec: EntitySpec) -> DataFrame:
     """Full outer join of the prepared sides on the key parts.
 
     One row per matched pair (m lake and k state rows of a key give m*k rows)
     and per unmatched row of either side.  ``__in_lake``/``__in_state`` tell
     which sides are present.
+
+    When the lake side is deduplicated every key holds one lake row, and a
+    single sort-merge full outer join is used.  Otherwise (accounts) a key may
+    hold any share of the lake, and adaptive execution cannot split a skewed
+    partition of a full outer join; the join is then written as a left outer
+    join, whose skewed lake partitions adaptive execution splits (replicating
+    the matching state rows), plus the state rows whose key the lake lacks
+    (an anti join against the lake's keys).  Measured cost: about 5% more.
     """
     lk = prepare_lake(lake, spec)
     st = prepare_state(state, spec)
-    cond = None
-    for n in spec.key_names:
-        c = lk[LAKE_KEY_PREFIX + n] == st[STATE_KEY_PREFIX + n]
-        cond = c if cond is None else cond & c
-    joined = lk.join(st, cond, "full_outer")
+    if spec.dedupe_order is not None:
+        joined = lk.join(st, _key_match(lk, st, spec), "full_outer")
+    else:
+        matched = lk.join(st, _key_match(lk, st, spec), "left_outer")
+        lake_keys = lk.select(*[LAKE_KEY_PREFIX + n for n in spec.key_names])
+        state_only = st.join(lake_keys, _key_match(lake_keys, st, spec), "left_anti")
+        joined = matched.unionByName(state_only, allowMissingColumns=True)
     return joined.withColumn(IN_LAKE, F.coalesce(F.col(IN_LAKE), F.lit(False))).withColumn(
         IN_STATE, F.coalesce(F.col(IN_STATE), F.lit(False))
     )

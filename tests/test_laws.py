@@ -127,8 +127,11 @@ def test_delta_plans_stay_in_the_jvm_and_shuffle_twice(spark, folder):
         formatted = _formatted_plan(df)
         for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
             assert python_node not in formatted
-        assert formatted.count("Exchange (") == 2, formatted
         assert "PushedFilters: [IsNotNull(anomesdia), EqualTo(anomesdia," in formatted
+    # The deduplicated diff is one sort-merge full outer join over two shuffles.
+    formatted = _formatted_plan(delta_establishment(spark, folder))
+    shuffles = formatted.count("Exchange (") - formatted.count("BroadcastExchange (")
+    assert shuffles == 2 and "SortMergeJoin FullOuter" in formatted, formatted
 
 
 def test_shared_snapshot_gives_the_same_run(spark, folder, tmp_path):
@@ -146,3 +149,39 @@ def test_shared_snapshot_gives_the_same_run(spark, folder, tmp_path):
         )
         results.append((rows(combined), report.counts))
     assert results[0] == results[1]
+
+
+def test_hot_account_key_is_split_and_results_stay_whole(spark):
+    from helpers import lake, table
+
+    # Made-up accounts: one (branch, account) key holds most lake rows.
+    hot = [dict(num_agencia="1", num_conta="10", num_conta_dac="1", id_chave_conta=f"h{i}", des_segmentacao="S",
+                cod_hierarquia_gq_segmento="A", id_chave_cliente=f"c{i}", cod_conta_gestora="G") for i in range(3000)]
+    cold = [dict(num_agencia=str(i), num_conta="20", num_conta_dac="2", id_chave_conta=f"k{i}", des_segmentacao="S",
+                 cod_hierarquia_gq_segmento="A", id_chave_cliente="c", cod_conta_gestora="G") for i in range(2, 200)]
+    lk = lake(spark, hot + cold).repartition(8)
+    state = table(spark, ["id", "agencia", "numeroconta", "hash", "status", "datacriacao"],
+                  [("s1", "0001", "101", "old", None, None), ("s2", "1", "0101", "old", None, None),
+                   ("s3", "999", "1", "x", None, None)])
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        delta = diff(lk, state, E.ACCOUNT)
+        counts = {r["status"]: r["n"] for r in delta.groupBy("status").count().withColumnRenamed("count", "n").collect()}
+        delta.collect()  # runs this DataFrame's own query, so its final adaptive plan can be read
+        plan = delta._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    # Every hot lake row pairs with both stored records of its key: 3000 x 2 updates.
+    assert counts == {"U": 6000, "I": 198, "D": 1}
+    assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan, plan
