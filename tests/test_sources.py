@@ -170,3 +170,10 @@ def test_exported_page_files_read_like_the_page_table(spark, tmp_path):
     assert rows(pages, "page_no") == [(1,), (2,), (3,)]
     records = account_records(pages)
     assert rows(records, "page_no", "accountid") == [(1, "a-1"), (1, "b-2"), (3, "c-3")]
+
+
+def test_delta_delivered_as_csv_reads_back(spark, tmp_path):
+    delta = table(spark, ["k", "name", "status"], [("1", "a, b", "I"), ("2", 'q"t', "U"), ("3", None, "D")])
+    path = str(tmp_path / "run" / "CONTA")
+    assert write_delta(delta, path, fmt="csv") == {"I": 1, "U": 1, "D": 1}
+    assert rows(read_delta(spark, path, delta.schema, fmt="csv")) == rows(delta)
