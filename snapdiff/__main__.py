@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from snapdiff.plans import entities as E
 from snapdiff.plans.runs import parse_entity_list, reconcile
-from snapdiff.sources.lake_tables import read_catalog_table, read_state_csv
+from snapdiff.sources.lake_tables import latest_partition_date, read_catalog_table, read_state_csv
 from snapdiff.sources.tables import read_lake, read_table
 from snapdiff.sources.workspace import new_run_id, workspace_path
 
@@ -50,6 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("snapdiff").getOrCreate()
     run_id = args.run_id or new_run_id("legacy" if args.legacy else "run")
     lake = read_catalog_table(spark, args.lake_table) if args.lake_table else read_lake(spark, args.tables)
+    # A catalog lake finds its latest snapshot from the partition list instead of a scan.
+    day = latest_partition_date(spark, args.lake_table) if args.lake_table else None
 
     def load_state(entity: str):
         path = state_paths.get(entity)
@@ -66,6 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         run_id,
         specs=specs,
         share_snapshot=args.share_snapshot,
+        snapshot_date=day,
     )
     print(json.dumps({"run_id": run_id, "root": report.root, "counts": report.counts,
                       "summary": report.summary_json()}, sort_keys=True))

@@ -24,6 +24,7 @@ replaces what an interrupted attempt left, never appends to it.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -120,11 +121,13 @@ def reconcile(
     run_id: str,
     specs: Mapping[str, EntitySpec] = E.CURRENT_SPECS,
     share_snapshot: bool = False,
+    snapshot_date: dt.date | None = None,
 ) -> tuple[DataFrame, RunReport]:
     """Run the job; return the combined view of the written deltas and the run report.
 
     ``share_snapshot=True`` persists the narrowed snapshot for all entities
     instead of letting each entity's plan scan its own columns.
+    ``snapshot_date`` selects a snapshot other than the latest (it must have rows).
     """
     selected = parse_entity_list(entities, tuple(n for n in E.ENTITY_ORDER if n in specs))
     report = RunReport(run_id=run_id, root=root)
@@ -132,7 +135,7 @@ def reconcile(
         _write_summary(spark, report)
         return spark.createDataFrame([], COMBINED_COLUMNS), report
     needed = list(dict.fromkeys(c for e in selected for c in specs[e].lake_columns))
-    snapshot = select_lake_snapshot(lake).select(*needed)
+    snapshot = select_lake_snapshot(lake, snapshot_date).select(*needed)
     if share_snapshot:
         snapshot = snapshot.persist(StorageLevel.MEMORY_AND_DISK)
     try:

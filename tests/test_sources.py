@@ -15,6 +15,7 @@ from snapdiff.sources.lake_tables import (
     check_table_name,
     create_partitioned_text_table,
     discover_partitions,
+    latest_partition_date,
     list_partitions,
     read_catalog_table,
     read_state_csv,
@@ -138,6 +139,12 @@ def test_partitioned_text_table_registration(spark, tmp_path):
     got = rows(read_catalog_table(spark, name, columns=("c1", "c2", "anomesdia")))
     assert (None, "", dt.date(2024, 10, 20)) in got and ("x", "a, b", dt.date(2024, 10, 20)) in got
     assert len(got) == 4
+    # A registered but empty newer snapshot is skipped when finding the latest one.
+    empty = root / "anomesdia=2024-11-01"
+    empty.mkdir()
+    (empty / "part-0.csv").write_text("c1,c2\n", encoding="utf-8")
+    discover_partitions(spark, name)
+    assert latest_partition_date(spark, name) == dt.date(2024, 10, 30)
 
 
 @pytest.mark.parametrize("name", ["customer_lake", "a.b.c", ".x", "db."])
