@@ -66,3 +66,91 @@ def test_establishment_delta_ignores_input_order(spark, records, rnd, partitions
         full = [{c: r.get(c) for c in order} for r in cands]
         best = min(full, key=lambda r: [(r[c] is None, (r[c] or "").encode()) for c in order])
         assert out[4] == best["des_nome_cliente_razao_social"] and out[1] == best["num_cpfcnpj14"]
+
+
+def _norm(x):
+    if x is not None and x != "" and all(c in string.digits for c in x):
+        return x.lstrip("0") or "0"
+    return x
+
+
+def _sha(*parts):
+    import hashlib
+
+    if any(p is None for p in parts):
+        return None
+    return hashlib.sha256("".join(parts).encode("utf-8")).hexdigest()
+
+
+def _model_establishment_delta(lake_rows, state_rows):
+    """The establishment delta computed by hand: survivors, full outer match, key-driven status."""
+    order = list(E.ESTABLISHMENT.dedupe_order)
+    survivors = {}
+    for r in lake_rows:
+        k = _norm(r["num_cpfcnpj14"])
+        if k is None:
+            continue
+        rank = [(r.get(c) is None, (r.get(c) or "").encode()) for c in order]
+        if k not in survivors or rank < survivors[k][0]:
+            survivors[k] = (rank, r)
+    out = []
+    matched = set()
+    for srow in state_rows:
+        sk = _norm(srow["cnpj"])
+        if sk is None:
+            continue
+        if sk in survivors:
+            matched.add(sk)
+            r = survivors[sk][1]
+            lh = _sha(r["des_nome_cliente_razao_social"], r["cod_hierarquia_gq_segmento"], r["des_cpfcnpj14_status"])
+            if lh is not None and srow["hash"] is not None and lh != srow["hash"]:
+                out.append((r["id_chave_cliente"] or srow["id"], r["num_cpfcnpj14"], srow["cnpj9id"],
+                            r["num_cpfcnpj"] if r["num_cpfcnpj"] is not None else _norm(srow["cnpj9"]),
+                            r["des_nome_cliente_razao_social"], r["des_cpfcnpj14_status"],
+                            r["cod_hierarquia_gq_segmento"], lh, "U"))
+        else:
+            out.append((srow["id"], sk, srow["cnpj9id"], _norm(srow["cnpj9"]), None, None, None, srow["hash"], "D"))
+    for k, (_, r) in survivors.items():
+        if k not in matched:
+            lh = _sha(r["des_nome_cliente_razao_social"], r["cod_hierarquia_gq_segmento"], r["des_cpfcnpj14_status"])
+            out.append((r["id_chave_cliente"], r["num_cpfcnpj14"], None, r["num_cpfcnpj"],
+                        r["des_nome_cliente_razao_social"], r["des_cpfcnpj14_status"],
+                        r["cod_hierarquia_gq_segmento"], lh, "I"))
+    return sorted(out, key=repr)
+
+
+tax_ids = st.sampled_from(["1000101", "01000101", "001000101", "2000102", "2000102", "X-9", "", None])
+lake_rows_strategy = st.lists(
+    st.fixed_dictionaries({
+        "num_cpfcnpj14": tax_ids,
+        "num_cpfcnpj": st.sampled_from(["1", "01", None]),
+        "des_nome_cliente_razao_social": names,
+        "cod_hierarquia_gq_segmento": segments,
+        "des_cpfcnpj14_status": st.sampled_from(["ATIVO", None]),
+        "id_chave_cliente": st.sampled_from(["c1", "c2", None]),
+    }),
+    max_size=10,
+)
+state_rows_strategy = st.lists(
+    st.fixed_dictionaries({
+        "id": st.sampled_from(["s1", "s2", "s3"]),
+        "cnpj": tax_ids,
+        "cnpj9": st.sampled_from(["1", "0001", None]),
+        "cnpj9id": st.sampled_from(["r1", None]),
+        "hash": st.sampled_from([None, "stale", _sha("ALPHA", "A", "ATIVO"), _sha("BETA", "B", "ATIVO")]),
+    }),
+    max_size=6,
+)
+
+
+@SETTINGS
+@given(lake_rows_strategy, state_rows_strategy)
+def test_establishment_delta_matches_a_hand_model(spark, lake_rows, state_rows):
+    # Made-up establishments and stored records with padded, textual and missing keys.
+    state_df = table(
+        spark,
+        ["id", "cnpj", "cnpj9", "cnpj9id", "hash", "status", "datacriacao"],
+        [(s["id"], s["cnpj"], s["cnpj9"], s["cnpj9id"], s["hash"], None, None) for s in state_rows],
+    )
+    got = rows(diff(lake(spark, lake_rows), state_df, E.ESTABLISHMENT))
+    assert got == _model_establishment_delta(lake_rows, state_rows)
