@@ -272,3 +272,32 @@ def test_entity_delta_rejects_a_date_without_rows(spark):
     with pytest.raises(SnapshotNotFound):
         entity_delta(spark, os.path.join(tables_root(), "sf0.001"), E.ESTABLISHMENT, "state_establishment",
                      snapshot=dt.date(1999, 1, 1))
+
+
+def test_fingerprint_recipe_decides_what_counts_as_a_change(spark):
+    from snapdiff.functions.fingerprint import json_fingerprint
+
+    hashed = ["des_nome_cliente_razao_social", "cod_hierarquia_gq_segmento", "des_cpfcnpj14_status"]
+    json_spec = replace(E.ESTABLISHMENT, lake_hash=lambda: json_fingerprint(hashed))
+
+    def run(spec, name, segment, stored_hash, rule_spec=None):
+        # A made-up establishment whose stored hash was taken from other values.
+        lk = lake(spark, [dict(num_cpfcnpj14="1000101", num_cpfcnpj="1", des_nome_cliente_razao_social=name,
+                               cod_hierarquia_gq_segmento=segment, des_cpfcnpj14_status="S", id_chave_cliente="c")])
+        st = table(spark, STATE_EST, [("e1", "1000101", "1", "r1", stored_hash, None, None)])
+        return [r["status"] for r in diff(lk, st, rule_spec or spec, include_unchanged=True).collect()]
+
+    import hashlib
+    import json as _json
+
+    def json_hash(*parts):
+        return hashlib.sha256(_json.dumps(list(parts), ensure_ascii=False, separators=(",", ":")).encode()).hexdigest()
+
+    # ('ab', 'c') becomes ('a', 'bc'): invisible to the concatenation recipe, an update with JSON.
+    assert run(E.ESTABLISHMENT, "a", "bc", sha("ab", "c", "S")) == ["N"]
+    assert run(json_spec, "a", "bc", json_hash("ab", "c", "S")) == ["U"]
+    # A tracked value becomes NULL: the concatenation hash is NULL, so the key rule
+    # sees no change and the hash rule deletes a live row; the JSON hash updates it.
+    assert run(E.ESTABLISHMENT, "a", None, sha("a", "b", "S")) == ["N"]
+    assert run(None, "a", None, sha("a", "b", "S"), rule_spec=replace(E.ESTABLISHMENT, rule=by_hash)) == ["D"]
+    assert run(json_spec, "a", None, json_hash("a", "b", "S")) == ["U"]
