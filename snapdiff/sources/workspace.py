@@ -51,4 +51,4 @@ def source_tag(path: str) -> str:
 
 # Layout version of folders that persist across runs (stream checkpoints and
 # outputs, versioned tables); bumped whenever their schema changes.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
