@@ -3,7 +3,7 @@
 A rule is any callable ``(in_lake, in_state, lake_hash, state_hash) -> Column``
 returning a status string or NULL.  Rows whose status is NULL, or ``N`` when
 only changes are wanted, are dropped by the diff.  Callers may pass their own
-rule; it is evaluated once on the driver to build a Catalyst expression, so a
+rule; it is evaluated once on the Spark driver to build a Catalyst expression, so a
 custom rule costs nothing per row beyond the expression it returns.
 """
 

@@ -2,7 +2,7 @@
 
 The lake holds several dated snapshots.  Diffing across all of them mixes old
 and new rows and hides deletes, so every entity is derived from exactly one
-snapshot.  The date is resolved to a literal on the driver first (one tiny
+snapshot.  The date is resolved to a literal on the Spark driver first (one tiny
 aggregate over a single column), which lets the scan prune partitions or
 Parquet row groups instead of filtering after a join with a subquery.
 """
@@ -30,7 +30,7 @@ def latest_snapshot_date(lake: DataFrame, column: str = SNAPSHOT_COLUMN) -> dt.d
 
 
 def snapshot_dates(lake: DataFrame, column: str = SNAPSHOT_COLUMN) -> list[dt.date]:
-    """All snapshot dates, ascending.  One value per snapshot reaches the driver."""
+    """All snapshot dates, ascending.  One value per snapshot reaches the Spark driver."""
     rows = lake.select(column).distinct().orderBy(column).collect()
     return [r[0] for r in rows]
 

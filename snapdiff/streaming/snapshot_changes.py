@@ -89,7 +89,7 @@ class SnapshotChangeWriter:
         staged_batch = spark.read.schema(date_schema).parquet(batch_path).select(SNAPSHOT_COLUMN).distinct()
         staged_batch.coalesce(1).write.mode("overwrite").parquet(dates_path)
 
-        # Dates are one value per snapshot: a handful reach the driver.
+        # Dates are one value per snapshot: a handful reach the Spark driver.
         touched = sorted(r[0] for r in spark.read.schema(date_schema).parquet(dates_path).collect())
         if not touched:
             return
