@@ -15,6 +15,7 @@ as one JSON line.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--legacy", action="store_true", help="use the older rule set and state tables")
     parser.add_argument("--run-id", default=None, help="rerun (and replace) an earlier run")
     parser.add_argument("--share-snapshot", action="store_true", help="persist the lake snapshot for all entities")
+    parser.add_argument("--snapshot", type=dt.date.fromisoformat, default=None,
+                        help="snapshot date (YYYY-MM-DD) to reconcile instead of the latest; it must have rows")
     args = parser.parse_args(argv)
 
     specs = E.LEGACY_SPECS if args.legacy else E.CURRENT_SPECS
@@ -51,7 +54,9 @@ def main(argv: list[str] | None = None) -> None:
     run_id = args.run_id or new_run_id("legacy" if args.legacy else "run")
     lake = read_catalog_table(spark, args.lake_table) if args.lake_table else read_lake(spark, args.tables)
     # A catalog lake finds its latest snapshot from the partition list instead of a scan.
-    day = latest_partition_date(spark, args.lake_table) if args.lake_table else None
+    day = args.snapshot
+    if day is None and args.lake_table:
+        day = latest_partition_date(spark, args.lake_table)
 
     def load_state(entity: str):
         path = state_paths.get(entity)

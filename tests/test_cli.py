@@ -29,3 +29,16 @@ def test_cli_rejects_unknown_entities_before_work():
 
     with pytest.raises(UnknownEntity):
         main(["--tables", "unused", "--entities", "CNPJ9,nope"])
+
+
+def test_cli_reconciles_an_older_snapshot_and_rejects_a_missing_one(spark, capsys):
+    from snapdiff.operators.snapshot import SnapshotNotFound
+
+    folder = os.path.join(tables_root(), "sf0.001")
+    main(["--tables", folder, "--entities", "CNPJ14", "--snapshot", "2024-10-20"])
+    older = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    main(["--tables", folder, "--entities", "CNPJ14"])
+    latest = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert older["counts"] != latest["counts"]
+    with pytest.raises(SnapshotNotFound):
+        main(["--tables", folder, "--entities", "CNPJ14", "--snapshot", "1999-01-01"])
