@@ -119,7 +119,8 @@ def align(lake: DataFrame, state: DataFrame, spec: EntitySpec) -> DataFrame:
     partition of a full outer join; the join is then written as a left outer
     join, whose skewed lake partitions adaptive execution splits (replicating
     the matching state rows), plus the state rows whose key the lake lacks
-    (an anti join against the lake's keys).  Measured cost: about 5% more.
+    (an anti join against the lake's distinct keys, so a hot key is collapsed
+    map-side on that side too).  Measured cost: about 5% more.
     """
     lk = prepare_lake(lake, spec)
     st = prepare_state(state, spec)
@@ -127,7 +128,8 @@ def align(lake: DataFrame, state: DataFrame, spec: EntitySpec) -> DataFrame:
         joined = lk.join(st, _key_match(lk, st, spec), "full_outer")
     else:
         matched = lk.join(st, _key_match(lk, st, spec), "left_outer")
-        lake_keys = lk.select(*[LAKE_KEY_PREFIX + n for n in spec.key_names])
+        # Distinct keys: a hot key collapses map-side before this side shuffles.
+        lake_keys = lk.select(*[LAKE_KEY_PREFIX + n for n in spec.key_names]).distinct()
         state_only = st.join(lake_keys, _key_match(lake_keys, st, spec), "left_anti")
         joined = matched.unionByName(state_only, allowMissingColumns=True)
     return joined.withColumn(IN_LAKE, F.coalesce(F.col(IN_LAKE), F.lit(False))).withColumn(
