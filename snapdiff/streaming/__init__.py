@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: CRM page ingestion and per-snapshot
+establishment changes, both restart-safe through their checkpoints."""
