@@ -301,3 +301,21 @@ def test_fingerprint_recipe_decides_what_counts_as_a_change(spark):
     assert run(E.ESTABLISHMENT, "a", None, sha("a", "b", "S")) == ["N"]
     assert run(None, "a", None, sha("a", "b", "S"), rule_spec=replace(E.ESTABLISHMENT, rule=by_hash)) == ["D"]
     assert run(json_spec, "a", None, json_hash("a", "b", "S")) == ["U"]
+
+
+def test_first_by_order_struct_puts_nulls_last_in_byte_order(spark):
+    from snapdiff.operators.dedupe import first_by_order_struct
+
+    # Made-up values: NULL, an accented word and plain ASCII.
+    df = table(spark, ["k", "a", "b"], [("1", None, "x"), ("1", "é", "y"), ("1", "z", "w"), ("1", "z", "a")])
+    best = df.groupBy("k").agg(F.min(first_by_order_struct(["a", "b"])).alias("m")).select("m.a", "m.b").first()
+    assert tuple(best) == ("z", "a")  # 'z' < 'é' in UTF-8 bytes, and NULL comes last
+
+
+def test_comparing_a_single_snapshot_gives_no_rows(spark):
+    from snapdiff.plans.history import establishment_changes
+
+    lk = lake(spark, [dict(num_cpfcnpj14="1000101")])
+    out = establishment_changes(lk, [dt.date(2024, 10, 30)])
+    assert out.count() == 0
+    assert out.columns == ["anomesdia", "num_cpfcnpj14", "status", "new_hash", "old_hash"]
