@@ -154,3 +154,71 @@ def test_establishment_delta_matches_a_hand_model(spark, lake_rows, state_rows):
     )
     got = rows(diff(lake(spark, lake_rows), state_df, E.ESTABLISHMENT))
     assert got == _model_establishment_delta(lake_rows, state_rows)
+
+
+def _model_account_delta(lake_rows, state_rows):
+    """The account delta by hand: every lake row, m x k pairs per key, key-driven status."""
+    def lake_key(r):
+        number = None if r["num_conta"] is None or r["num_conta_dac"] is None else r["num_conta"] + r["num_conta_dac"]
+        return (_norm(r["num_agencia"]), _norm(number)), number
+
+    out = []
+    state_keys = {}
+    for s in state_rows:
+        k = (_norm(s["agencia"]), _norm(s["numeroconta"]))
+        if None not in k:
+            state_keys.setdefault(k, []).append(s)
+    lake_keys = set()
+    for r in lake_rows:
+        k, number = lake_key(r)
+        if None in k:
+            continue
+        lake_keys.add(k)
+        lh = _sha("A", "S", r["id_chave_cliente"], "G")
+        base = (r["id_chave_conta"], r["num_agencia"], number, "A", "S", "2020", "G")
+        if k not in state_keys:
+            out.append((*base, lh, "I"))
+        for s in state_keys.get(k, []):
+            if lh is not None and s["hash"] is not None and lh != s["hash"]:
+                out.append((*base, lh, "U"))
+    for k, states in state_keys.items():
+        if k not in lake_keys:
+            for s in states:
+                out.append((None, k[0], k[1], None, None, None, None, s["hash"], "D"))
+    return sorted(out, key=repr)
+
+
+codes_small = st.sampled_from(["12", "012", "0012", "X", None])
+account_lake_strategy = st.lists(
+    st.fixed_dictionaries({
+        "num_agencia": codes_small,
+        "num_conta": st.sampled_from(["34", "034", "S/N", None]),
+        "num_conta_dac": st.sampled_from(["5", None]),
+        "id_chave_conta": st.sampled_from(["a1", "a2"]),
+        "id_chave_cliente": st.sampled_from(["c1", "c2", None]),
+    }),
+    max_size=8,
+)
+account_state_strategy = st.lists(
+    st.fixed_dictionaries({
+        "agencia": codes_small,
+        "numeroconta": st.sampled_from(["345", "0345", "S/N5", None]),
+        "hash": st.sampled_from([None, "stale", _sha("A", "S", "c1", "G")]),
+    }),
+    max_size=6,
+)
+
+
+@SETTINGS
+@given(account_lake_strategy, account_state_strategy)
+def test_account_delta_matches_a_hand_model(spark, lake_rows, state_rows):
+    # Made-up accounts and stored records; keys repeat on both sides.
+    full = [dict(r, cod_hierarquia_gq_segmento="A", des_segmentacao="S", cod_conta_gestora="G",
+                 dat_inicio_relacionamento_harmonizado="2020") for r in lake_rows]
+    state_df = table(
+        spark,
+        ["id", "agencia", "numeroconta", "hash", "status", "datacriacao"],
+        [(f"s{i}", s["agencia"], s["numeroconta"], s["hash"], None, None) for i, s in enumerate(state_rows)],
+    )
+    got = rows(diff(lake(spark, full), state_df, E.ACCOUNT))
+    assert got == _model_account_delta(lake_rows, state_rows)
