@@ -123,13 +123,9 @@ def compare_with_edits(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     )
 
 
-def _block(fingerprint: Column, table: Column, digits: int) -> Column:
-    return F.substring(fingerprint, table * digits + 1, F.lit(digits))
-
-
 def _distance(a: str, b: str) -> Column:
-    """Differing bits of two hexadecimal fingerprints, eight digits at a time."""
-    part = lambda name, i: F.conv(F.substring(name, 8 * i + 1, 8), 16, 10).cast("long")
+    """Differing bits of two binary fingerprints, four bytes at a time."""
+    part = lambda name, i: F.conv(F.hex(F.substring(name, 4 * i + 1, 4)), 16, 10).cast("long")
     return sum((F.bit_count(part(a, i).bitwiseXOR(part(b, i))) for i in range(BITS // 32)), F.lit(0))
 
 
@@ -139,8 +135,12 @@ def near_fingerprints(queries: DataFrame, index: DataFrame, radius: int = RADIUS
     Both tables have a column ``fingerprint``.  The search is exact.
     """
     digits = BITS // 4 // (radius + 1)
-    tables = F.explode(F.sequence(F.lit(0), F.lit(radius))).alias("table")
-    keyed = lambda df, name: df.select(F.col("fingerprint").alias(name)).distinct().select(name, tables).withColumn("block", _block(F.col(name), F.col("table"), digits))
-    met = keyed(queries, "query").join(keyed(index, "found"), ["table", "block"])
+
+    def keyed(df: DataFrame, name: str) -> DataFrame:
+        blocks = (F.conv(F.substring("fingerprint", 1 + i * digits, digits), 16, 10).cast("long") * (radius + 1) + i for i in range(radius + 1))
+        return df.select("fingerprint").distinct().select(F.unhex("fingerprint").alias(name), F.explode(F.array(*blocks)).alias("block"))
+
+    met = keyed(queries, "query").join(keyed(index, "found"), "block")
     near = met.withColumn("distance", _distance("query", "found")).filter(F.col("distance") <= radius)
-    return near.select("query", F.col("found").alias("fingerprint"), "distance").distinct()
+    text = lambda name: F.lower(F.hex(name))
+    return near.select(text("query").alias("query"), text("found").alias("fingerprint"), "distance").distinct()

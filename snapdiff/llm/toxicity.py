@@ -28,14 +28,14 @@ from pyspark.sql import types as T
 from snapdiff.llm.staging import CACHE_LIMIT, process_cache
 from snapdiff.llm.word_features import ALPHABET, EDGE, letter_codes
 
-TRAIN_DOCS = 1_500
+TRAIN_DOCS = 1_000
 TRAIN_CHARS = 20_000
 LANDMARKS = 640
 DECAY = 0.6
 SPREAD = 5
 THRESHOLD = 0.7
 ROUNDS = 3
-HARD_WORDS = 4_000
+HARD_WORDS = 3_000
 CLEARLY = 0.65
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -82,9 +82,9 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     word, triple, weight = triples(landmarks)
     table = np.zeros((ALPHABET**3, len(landmarks)), np.float32)
     np.add.at(table, (triple, word), weight)
-    out = np.zeros((len(words), len(landmarks)))
-    for start in range(0, len(words), 2_000):
-        word, triple, weight = triples(words[start : start + 2_000])
+    out = np.zeros((len(words), len(landmarks)), np.float32)
+    for start in range(0, len(words), 250):
+        word, triple, weight = triples(words[start : start + 250])
         order = np.argsort(word, kind="stable")
         present, first = np.unique(word[order], return_index=True)
         if len(present):
@@ -97,8 +97,9 @@ def fit_svm(features: np.ndarray, sign: np.ndarray, cost: np.ndarray) -> np.ndar
     weights = np.zeros(features.shape[1])
     for _ in range(8):
         inside = sign * (features @ weights) < 1
-        rows, c = features[inside], cost[inside]
-        solved = np.linalg.solve((rows * c[:, None]).T @ rows + np.eye(features.shape[1]) * 0.02, rows.T @ (c * sign[inside]))
+        root = np.sqrt(cost[inside]).astype(np.float32)
+        rows = features[inside] * root[:, None]
+        solved = np.linalg.solve(rows.T @ rows + np.eye(features.shape[1]) * 0.02, rows.T @ (root * sign[inside]))
         if np.allclose(solved, weights, atol=1e-8):
             break
         weights = solved
@@ -148,18 +149,19 @@ def train(texts: list[str], toxic: list[int]) -> ToxicWords:
     labels = np.array(toxic, bool)
     if labels.all() or not labels.any():
         return HARMLESS
-    sentences = [[{NOT_LETTERS.sub("", w) for w in text_words(s)} - {""} for s in SENTENCE.split(text)] for text in texts]
-    vocabulary = {w: i for i, w in enumerate(sorted({w for doc in sentences for s in doc for w in s}))}
+    vocabulary: dict[str, int] = {}
+    number = lambda sentence: np.array(sorted({vocabulary.setdefault(NOT_LETTERS.sub("", w), len(vocabulary)) for w in text_words(sentence)}), np.int32)
+    sentences = [[number(s) for s in SENTENCE.split(text) if s.strip()] for text in texts]
     count, total = np.zeros((2, len(vocabulary))), np.zeros(2)
-    for label, sentence in {(int(label), frozenset(s)) for doc, label in zip(sentences, labels, strict=True) for s in doc}:
-        count[label, [vocabulary[w] for w in sentence]] += 1
+    for label, sentence in {(int(label), s.tobytes()) for doc, label in zip(sentences, labels, strict=True) for s in doc}:
+        count[label, np.frombuffer(sentence, np.int32)] += 1
         total[label] += 1
     telling = np.log((count[1] + 0.5) / total[1]) - np.log((count[0] + 0.5) / total[0])
     words = np.array(list(vocabulary), object)
     clean = np.flatnonzero(count[0] > 0)
     common = clean[np.argsort(-count[0][clean], kind="stable")][:3_000]
     rng = np.random.default_rng(7)
-    negative = np.union1d(common, rng.choice(clean, min(len(clean), 10_000), replace=False))
+    negative = np.union1d(common, rng.choice(clean, min(len(clean), 8_000), replace=False))
     least = max(3, 0.004 * labels.sum())
     seeds = np.flatnonzero((count[1] >= least) & (count[0] <= 0.02 * count[1]))
     witnesses = seeds[np.argsort(-telling[seeds] * np.log1p(count[1][seeds]), kind="stable")][:600]
@@ -173,27 +175,27 @@ def train(texts: list[str], toxic: list[int]) -> ToxicWords:
         values, vectors = np.linalg.eigh(among + np.eye(len(landmarks)) * 1e-3)
         root = vectors / np.sqrt(np.maximum(values, 1e-6))
         rows = np.concatenate([witnesses, negative])
-        features = np.column_stack([kernel(list(words[rows]), landmarks) @ root, np.ones(len(rows))])
+        features = np.column_stack([kernel(list(words[rows]), landmarks) @ root.astype(np.float32), np.ones(len(rows), np.float32)])
         sign = np.where(np.arange(len(rows)) < len(witnesses), 1.0, -1.0)
         often = np.sqrt(count[1][witnesses])
         cost = np.concatenate([often / often.sum() * len(negative) / 4, np.ones(len(negative))])
         solved = fit_svm(features, sign, cost)
+        del features
         word, triple, weight = triples(landmarks)
         folded = np.bincount(triple, (root @ solved[:-1])[word] * weight, ALPHABET**3)
         model = ToxicWords(folded, float(solved[-1]), (0.0, 1.0, 0.0))
-        judged = model.judge(list(words))
+        judged = np.concatenate([model.judge(list(words[at : at + 20_000])) for at in range(0, len(words), 20_000)])
         negative = np.union1d(negative, clean[np.argsort(-judged[clean], kind="stable")][:HARD_WORDS])
         more = []
         for doc, label in zip(sentences, labels, strict=True):
             for sentence in doc if label else ():
-                found = [vocabulary[w] for w in sentence]
-                best = max(found, key=judged.__getitem__, default=None)
-                if best is not None and judged[best] > 0 and count[0][best] == 0 and count[1][best] > 1:
+                best = sentence[judged[sentence].argmax()]
+                if judged[best] > 0 and count[0][best] == 0 and count[1][best] > 1:
                     more.append(best)
         kept, times = np.unique([*more, *witnesses], return_counts=True)
         witnesses = kept[np.argsort(-times, kind="stable")][:1_500]
     seen = dict(zip(words, judged.tolist(), strict=True))
-    evidence = model.evidence(texts, seen)
+    evidence = np.concatenate([model.evidence(texts[at : at + 100], seen) for at in range(0, len(texts), 100)])
     design = np.column_stack([np.ones(len(texts)), evidence])
     scale = np.zeros(3)
     for _ in range(50):
