@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from snapdiff.sources.workspace import new_run_id, workspace_path
 
 #: Entries after which a cache starts anew, to bound a worker's memory.
-CACHE_LIMIT = 1_200_000
+CACHE_LIMIT = 800_000
 _caches: dict[Hashable, dict] = {}
 
 
