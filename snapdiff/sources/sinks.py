@@ -18,10 +18,16 @@ from pyspark.sql.types import StructType
 
 from snapdiff.operators.rules import CHANGES, UNCHANGED
 from snapdiff.operators.spec import STATUS
+from snapdiff.sources.lake_tables import LAKE_TEXT_OPTIONS
 
 PARQUET = "parquet"
 
 
+def format_options(fmt: str) -> dict[str, str]:
+    """Options that bring every value back unchanged; text files use the lake's dialect on both sides."""
+    return LAKE_TEXT_OPTIONS if fmt == "csv" else {}
+
+
 def delta_path(root: str, run_id: str, entity: str) -> str:
     return f"{root.rstrip('/')}/{run_id}/{entity}"
 
@@ -41,7 +47,10 @@ def write_delta(delta: DataFrame, path: str, fmt: str = PARQUET) -> dict[str, in
         observed.write.mode("overwrite")
         .partitionBy(STATUS)
         .format(fmt)
-        .option("header", "true")
+        .options(**format_options(fmt))
+        .option("emptyValue", '""')  # how '' is written; NULL has its own marker
+        # a rerun replaces the whole folder, whatever the session's overwrite mode
+        .option("partitionOverwriteMode", "static")
         .save(path)
     )
     return {s: int(n) for s, n in obs.get.items() if n}
@@ -52,7 +61,7 @@ def read_delta(spark: SparkSession, path: str, schema: StructType, fmt: str = PA
 
     An empty delta (no status subfolder) reads as an empty frame of that schema.
     """
-    reader = spark.read.schema(schema).option("basePath", path).option("header", "true")
+    reader = spark.read.schema(schema).option("basePath", path).options(**format_options(fmt))
     return reader.format(fmt).load(path).select(*schema.fieldNames())
 
 

@@ -53,7 +53,7 @@ def test_account_number_appends_check_digit(spark):
 
 
 # Digests of the stored-hash recipe (SHA-256 of the parts joined with nothing),
-# as the downstream system holds them for these made-up parts.
+# as the downstream system holds them for these parts.
 GOLDEN_DIGESTS = [
     (
         ["00000000-0000-0000-0000-000000000001", "Sociedade Esportiva Palmeiras - ATUALIZACAO NOME", "CAMPEAO"],

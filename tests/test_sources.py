@@ -184,3 +184,24 @@ def test_delta_delivered_as_csv_reads_back(spark, tmp_path):
     path = str(tmp_path / "run" / "CONTA")
     assert write_delta(delta, path, fmt="csv") == {"I": 1, "U": 1, "D": 1}
     assert rows(read_delta(spark, path, delta.schema, fmt="csv")) == rows(delta)
+
+
+def test_csv_delta_keeps_every_value(spark, tmp_path):
+    # made-up awkward values
+    values = ["", " x ", "two\nlines", 'say "hi", twice', "\\", None]
+    delta = table(spark, ["k", "name", "status"], [(str(i), v, "I") for i, v in enumerate(values)])
+    path = str(tmp_path / "delta")
+    write_delta(delta, path, fmt="csv")
+    assert rows(read_delta(spark, path, delta.schema, fmt="csv")) == rows(delta)
+
+
+def test_rerun_replaces_all_statuses_under_dynamic_overwrite(spark, tmp_path):
+    path = str(tmp_path / "delta")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_delta(table(spark, ["k", "status"], [("1", "I"), ("2", "D")]), path)
+        again = table(spark, ["k", "status"], [("3", "I")])
+        write_delta(again, path)
+        assert rows(read_delta(spark, path, again.schema)) == [("3", "I")]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

@@ -4,7 +4,9 @@ import datetime as dt
 import json
 
 from helpers import LAKE_SCHEMA, lake, rows, sha, table
-from snapdiff.plans.streams import establishment_change_writer
+from snapdiff.plans.crm import scan_paged_json
+from snapdiff.plans.streams import establishment_change_writer, stream_crm_pages, stream_establishment_changes
+from snapdiff.sources.tables import read_lake, read_table
 from snapdiff.streaming.crm_pages import start_page_ingestion
 from snapdiff.streaming.snapshot_changes import start_snapshot_changes
 
@@ -114,3 +116,27 @@ def test_page_stream_with_a_bounded_retry_window(spark, tmp_path):
     out = str(tmp_path / "records")
     start_page_ingestion(pages, out, str(tmp_path / "ckpt"), retry_window="1 hour").awaitTermination()
     assert rows(spark.read.parquet(out), "page_no", "accountid") == [(7, "id-9")]
+
+
+def test_streams_read_folder_tables_and_replaced_files(spark, tiny_dir, tmp_path):
+    pages = read_table(spark, tiny_dir, "crm_pages").orderBy("page_no")
+    first, everything = pages.limit(1).toPandas(), pages.toPandas()
+    want = scan_paged_json(spark, tiny_dir).count()
+    # a single file, then a fuller file in its place
+    (tmp_path / "file").mkdir()
+    first.to_parquet(tmp_path / "file" / "crm_pages.parquet", coerce_timestamps="us")
+    assert stream_crm_pages(spark, str(tmp_path / "file")).count() < want
+    everything.to_parquet(tmp_path / "file" / "crm_pages.parquet", coerce_timestamps="us")
+    assert stream_crm_pages(spark, str(tmp_path / "file")).count() == want
+    # a folder of part files, one of which lands later
+    folder = str(tmp_path / "parts" / "crm_pages.parquet")
+    pages.limit(1).write.parquet(folder)
+    stream_crm_pages(spark, str(tmp_path / "parts"))
+    pages.join(pages.limit(1).select("page_id"), "page_id", "left_anti").repartition(2).write.mode("append").parquet(folder)
+    assert stream_crm_pages(spark, str(tmp_path / "parts")).count() == want
+
+
+def test_lake_stream_reads_a_folder_table(spark, tiny_dir, tmp_path):
+    read_lake(spark, tiny_dir).repartition(3).write.parquet(str(tmp_path / "customer_lake.parquet"))
+    got = stream_establishment_changes(spark, str(tmp_path))
+    assert rows(got) == rows(stream_establishment_changes(spark, tiny_dir)) and got.count() > 0
