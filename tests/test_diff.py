@@ -239,7 +239,7 @@ def test_run_stops_at_the_first_failing_entity(spark, tmp_path):
     combined, report = reconcile(spark, lk, load, "CNPJ14, CNPJ9", str(tmp_path), "run-1")
     assert report.counts == {"CNPJ9": {"I": 2}, "CNPJ14": {"I": 4}}
     assert rows(combined, "entity", "status") == sorted([("CNPJ9", "I")] * 2 + [("CNPJ14", "I")] * 4, key=repr)
-    assert report.summary_json() == {"CNPJ9": '{"I":3}', "CNPJ14": '{"I":4}'}
+    assert report.summary_json() == {"CNPJ9": '{"I":2}', "CNPJ14": '{"I":4}'}
 
 
 def test_snapshot_without_usable_keys_deletes_everything(spark):
