@@ -3,11 +3,17 @@
 Lines and paragraphs are reduced to lower-case words and compared with
 templates: short notices and the operative paragraphs of common licences.  The
 coefficient can only reach the threshold if both sides have similar numbers of
-bigrams, so a passage meets only the templates of fitting size.
+bigrams, so a passage meets only the templates of fitting size.  It can also
+not lack all of a template's telling words, which rules out most passages
+before any bigram is formed.
 """
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,31 +86,51 @@ def word_pairs(text: Column) -> Column:
     )
 
 
+def telling_words(wording: str, min_dice: float) -> set[str]:
+    """Words of a template of which every passage that is alike enough has at least one.
+
+    A passage at the threshold shares ``min_dice / (2 - min_dice)`` of the
+    template's pairs or more, so words that make up more than the other pairs
+    cannot all be missing.  Long words are taken first: they are rare elsewhere.
+    """
+    words = re.findall(r"[^\W_]+", wording.lower())
+    pairs = list(zip(words, words[1:], strict=False))
+    spare = len(set(pairs)) - len(pairs) * min_dice / (2 - min_dice)
+    chosen: set[str] = set()
+    for word in sorted(set(words), key=lambda w: (-len(w), w)):
+        if sum(not chosen.isdisjoint(pair) for pair in set(pairs)) > spare:
+            break
+        chosen.add(word)
+    return chosen
+
+
 def scan_licences(docs: DataFrame, min_dice: float = MIN_DICE, id_column: str = "doc_id") -> DataFrame:
     """``(doc_id, start, licence, dice, passage)`` for every line or paragraph that states a licence.
 
     ``start`` numbers the lines of a document, then its paragraphs of several
     lines.  A passage that fits several templates is given to the most alike,
     ties to the first by name.  NULL and empty texts state nothing; repeated
-    rows are scanned each.
+    rows are scanned each.  Nothing is shuffled.
     """
-    templates = docs.sparkSession.createDataFrame(TEMPLATES, "licence string, wording string")
-    pairs = F.size("template_pairs")
-    templates = templates.withColumn("template_pairs", word_pairs(F.col("wording"))).select(
-        "licence",
-        "template_pairs",
-        F.explode(
-            F.sequence(F.ceil(pairs * min_dice / (2 - min_dice)), F.floor(pairs * (2 - min_dice) / min_dice))
-        ).alias("size"),
-    )
+    templates = F.array(*[F.struct(F.lit(name).alias("licence"), word_pairs(F.lit(wording)).alias("pairs")) for name, wording in TEMPLATES])
+    telling = sorted(set().union(*(telling_words(wording, min_dice) for _, wording in TEMPLATES)))
+
+    def tells(text: Column) -> Column:
+        return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, (F.contains(low, F.lit(word)) for word in telling)))
+
+    def closest(own: Column) -> Column:
+        """The most alike template among those of fitting size."""
+        least, most = F.size(own) * min_dice / (2 - min_dice), F.size(own) * (2 - min_dice) / min_dice
+        fitting = F.filter(templates, lambda t: F.size(t["pairs"]).between(least, most))
+        dice = lambda t: 2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + F.size(t["pairs"]))
+        return F.array_min(F.transform(fitting, lambda t: F.struct((-dice(t)).alias("unlike"), t["licence"].alias("licence"))))
+
     lines = F.split("text", "\n")
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: p.contains("\n"))
     passages = docs.select(F.col(id_column).alias("doc_id"), F.posexplode(F.concat(lines, paragraphs)).alias("start", "passage"))
-    sized = passages.withColumn("size", (F.regexp_count("passage", F.lit(WORD)) - 1).cast("long"))
-    shared = F.size(F.array_intersect(word_pairs(F.col("passage")), "template_pairs"))
-    # the templates are constants of this module, so the broadcast never grows
-    alike = sized.join(F.broadcast(templates), "size").withColumn("dice", 2 * shared / (F.col("size") + pairs))
-    best = F.min(F.struct((-F.col("dice")).alias("unlike"), "licence"))
-    return alike.filter(F.col("dice") >= min_dice).groupBy("doc_id", "start", "passage").agg(best.alias("best")).select(
+    # an array of one binds the pairs to a name, so that they are formed once for all templates
+    best = F.transform(F.array(word_pairs(F.col("passage"))), closest)
+    found = passages.filter(tells(F.col("passage"))).select("doc_id", "start", "passage", F.explode(best).alias("best"))
+    return found.filter(-F.col("best.unlike") >= min_dice).select(
         "doc_id", "start", "best.licence", (-F.col("best.unlike")).alias("dice"), "passage"
     )

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up rows, against brute force, exact round trips and planted cases."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -182,6 +183,21 @@ def test_licences_by_wording(spark, nothing):
     found = licences.scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.licence) for r in found} == {(1, "MIT"), (2, "MIT")}
     assert licences.scan_licences(nothing).count() == 0
+    again = spark.createDataFrame([texts[0], texts[0]], "doc_id long, text string")
+    assert licences.scan_licences(again).count() == 2
+
+
+def test_passages_alike_enough_have_a_telling_word():
+    rng = np.random.default_rng(3)
+    for _, wording in licences.TEMPLATES:
+        telling = licences.telling_words(wording, licences.MIN_DICE)
+        words = re.findall(r"[^\W_]+", wording.lower())
+        own = set(zip(words, words[1:], strict=False))
+        for _ in range(200):
+            cut = [w for w in words if rng.random() < 0.9 and (w not in telling or rng.random() < 0.3)]
+            shared = len(own & set(zip(cut, cut[1:], strict=False)))
+            if 2 * shared / max(1, len(words) + len(cut) - 2) >= licences.MIN_DICE:
+                assert telling & set(cut)
 
 
 def test_toxic_words_are_learned_with_gaps():
