@@ -95,7 +95,7 @@ def telling_words(wording: str, min_dice: float) -> set[str]:
     """
     words = re.findall(r"[^\W_]+", wording.lower())
     pairs = list(zip(words, words[1:], strict=False))
-    spare = len(set(pairs)) - len(pairs) * min_dice / (2 - min_dice)
+    spare = len(set(pairs)) - len(pairs) * min_dice / (2 - min_dice) + 1e-9  # the bound itself may be reached
     chosen: set[str] = set()
     for word in sorted(set(words), key=lambda w: (-len(w), w)):
         if sum(not chosen.isdisjoint(pair) for pair in set(pairs)) > spare:
@@ -120,10 +120,10 @@ def scan_licences(docs: DataFrame, min_dice: float = MIN_DICE, id_column: str =
 
     def closest(own: Column) -> Column:
         """The most alike template among those of fitting size."""
-        least, most = F.size(own) * min_dice / (2 - min_dice), F.size(own) * (2 - min_dice) / min_dice
-        fitting = F.filter(templates, lambda t: F.size(t["pairs"]).between(least, most))
-        dice = lambda t: 2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + F.size(t["pairs"]))
-        return F.array_min(F.transform(fitting, lambda t: F.struct((-dice(t)).alias("unlike"), t["licence"].alias("licence"))))
+        dice = lambda t, shared: 2 * shared / (F.size(own) + F.size(t["pairs"]))
+        fitting = F.filter(templates, lambda t: dice(t, F.least(F.size(own), F.size(t["pairs"]))) >= min_dice)
+        unlike = lambda t: -dice(t, F.size(F.array_intersect(own, t["pairs"])))
+        return F.array_min(F.transform(fitting, lambda t: F.struct(unlike(t).alias("unlike"), t["licence"].alias("licence"))))
 
     lines = F.split("text", "\n")
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: p.contains("\n"))

@@ -183,7 +183,7 @@ def test_licences_by_wording(spark, nothing):
     found = licences.scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.licence) for r in found} == {(1, "MIT"), (2, "MIT")}
     assert licences.scan_licences(nothing).count() == 0
-    again = spark.createDataFrame([texts[0], texts[0]], "doc_id long, text string")
+    again = spark.createDataFrame([(1, "Licensed under CC BY 4.0.")] * 2, "doc_id long, text string")
     assert licences.scan_licences(again).count() == 2
 
 
