@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--entities", default=",".join(E.ENTITY_ORDER), help="comma-separated entity names")
     parser.add_argument("--legacy", action="store_true", help="use the older rule set and state tables")
     parser.add_argument("--run-id", default=None, help="rerun (and replace) an earlier run")
-    parser.add_argument("--share-snapshot", action="store_true", help="persist the lake snapshot for all entities")
+    parser.add_argument("--share-snapshot", action=argparse.BooleanOptionalAction, default=True, help="read the lake snapshot once for all entities")
     parser.add_argument("--snapshot", type=dt.date.fromisoformat, default=None,
                         help="snapshot date (YYYY-MM-DD) to reconcile instead of the latest; it must have rows")
     args = parser.parse_args(argv)

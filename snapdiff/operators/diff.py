@@ -76,6 +76,20 @@ def keyed_state(state: DataFrame, spec: EntitySpec, complete_keys: bool = False)
     )
 
 
+def lake_rejects(lake: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Lake rows of the entity that no delta can use, because a key part is NULL."""
+    rows = lake if spec.lake_filter is None else lake.where(spec.lake_filter())
+    return rows.where(~lake_key_present(spec)).select(*spec.lake_columns)
+
+
+def state_rejects(state: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Stored rows that no delta can use: a key part is NULL or the entity's filter refuses them."""
+    usable = state_key_present(spec)
+    if spec.state_filter is not None:
+        usable = usable & spec.state_filter()
+    return state.where(~F.coalesce(usable, F.lit(False)))
+
+
 def prepare_lake(lake: DataFrame, spec: EntitySpec) -> DataFrame:
     """Keyed, deduplicated and fingerprinted lake side, ready to align."""
     key_cols = [LAKE_KEY_PREFIX + n for n in spec.key_names]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapdiff.functions.codes import normalize_code
 from snapdiff.operators.snapshot import select_snapshot
 from snapdiff.plans.sql import norm
-from snapdiff.sources.crm import account_records, explode_records, parse_timestamp, select_records, unique_pages
+from snapdiff.sources.crm import account_records, explode_records, parse_timestamp, select_records, set_records, unique_pages
 from snapdiff.sources.sinks import write_table
 from snapdiff.sources.tables import read_lake, read_table
 from snapdiff.sources.versioned import read_current, write_version
@@ -94,6 +94,56 @@ def crm_accounts_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.select(*_LATEST_COLUMNS)
 
 
+# --- contacts ---------------------------------------------------------------------------
+
+SET_PAGES_TABLE = "crm_set_pages"
+CONTACT_FIELDS = (
+    "contactid string, fullname string, emailaddress1 string, telephone1 string, _parentcustomerid_value string, "
+    "statecode int, modifiedon string"
+)
+
+
+def crm_contact_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every active contact with the tax id of its customer, written as a table and read back.
+
+    A contact edited during the crawl occurs on several pages: its latest
+    version decides, so one that was deactivated since is left out.
+    """
+    records = set_records(read_table(spark, tables_dir, SET_PAGES_TABLE), "contacts", CONTACT_FIELDS)
+    edited = parse_timestamp(F.col("r.modifiedon"))
+    version = F.struct(edited.isNotNull(), edited, F.col("fetched_at"), F.col("page_id"), F.col("place"), F.col("r").alias("r"))
+    latest = records.where("r.contactid is not null").groupBy("r.contactid").agg(F.max(version).getField("r").alias("r"))
+    active = latest.where("r.statecode = 0").select(
+        "contactid", "r.fullname", "r.emailaddress1", "r.telephone1", F.col("r._parentcustomerid_value").alias("accountid")
+    )
+    customers = read_table(spark, tables_dir, "state_establishment").groupBy(F.col("id").alias("__id")).agg(F.min("cnpj").alias("cnpj"))
+    # contacts without a customer get a key of their own, which matches nothing and spreads them over all tasks
+    customer = F.coalesce("accountid", F.concat(F.lit("none:"), "contactid"))
+    directory = active.join(customers, customer == F.col("__id"), "left").drop("__id")
+    path = workspace_path(spark, "crm", "contact_directory", new_run_id())
+    write_table(directory, path)
+    return spark.read.schema(directory.schema).parquet(path)
+
+
+CRM_CONTACT_DIRECTORY_SQL = """
+WITH p AS (
+  SELECT fetched_at, page_id, from_json(body, '{"value":[{"contactid":"VARCHAR","fullname":"VARCHAR",
+    "emailaddress1":"VARCHAR","telephone1":"VARCHAR","_parentcustomerid_value":"VARCHAR","statecode":"INTEGER",
+    "modifiedon":"VARCHAR"}]}').value AS v
+  FROM crm_set_pages WHERE entity_set = 'contacts'
+),
+r AS (SELECT fetched_at, page_id, unnest(v) AS rec, generate_subscripts(v, 1) AS place FROM p),
+latest AS (
+  SELECT rec FROM r WHERE rec.contactid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY rec.contactid ORDER BY CAST(rec.modifiedon AS TIMESTAMPTZ) DESC NULLS LAST,
+                             fetched_at DESC, page_id DESC, place DESC) = 1
+)
+SELECT rec.contactid, rec.fullname, rec.emailaddress1, rec.telephone1, rec._parentcustomerid_value AS accountid, cnpj
+FROM latest LEFT JOIN (SELECT id, min(cnpj) AS cnpj FROM state_establishment GROUP BY id) ON rec._parentcustomerid_value = id
+WHERE rec.statecode = 0
+"""
+
+
 _RECORD_TYPE = (
     '{"value":[{"@odata.etag":"VARCHAR","accountid":"VARCHAR","name":"VARCHAR","accountnumber":"VARCHAR",'
     '"statecode":"INTEGER","statuscode":"INTEGER","modifiedon":"VARCHAR","address1_city":"VARCHAR"}]}'
@@ -169,10 +219,11 @@ def crm_establishment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(normalize_code("num_cpfcnpj14").alias("__lake_key"))
         .distinct()
     )
-    linked = current.join(stored, current["accountid"] == stored["__sid"], "left").withColumn(
-        "__state_key", normalize_code("cnpj")
-    )
-    checked = linked.join(lake_keys, linked["__state_key"] == lake_keys["__lake_key"], "left")
+    # the stored establishments meet the lake first, those without a tax id aside: no join has NULL keys
+    keyed = stored.withColumn("__state_key", normalize_code("cnpj"))
+    in_lake = keyed.where(F.col("cnpj").isNotNull()).join(lake_keys, F.col("__state_key") == F.col("__lake_key"), "left")
+    known = in_lake.unionByName(keyed.where(F.col("cnpj").isNull()), allowMissingColumns=True)
+    checked = current.join(known, F.col("accountid") == F.col("__sid"), "left")
     issue = (
         F.when(F.col("__sid").isNull(), F.lit(NO_STATE_RECORD))
         .when(F.col("accountnumber").isNull(), F.lit(NO_TAX_ID))

@@ -100,7 +100,7 @@ def delta_account_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- expected results as SQL -------------------------------------------------------------
 
-_STATUS_BY_KEY = """CASE WHEN in_lake AND NOT in_state THEN 'I'
+STATUS_BY_KEY_CASE = """CASE WHEN in_lake AND NOT in_state THEN 'I'
        WHEN in_state AND NOT in_lake THEN 'D'
        WHEN lake_hash IS NOT NULL AND cache_hash IS NOT NULL AND lake_hash <> cache_hash THEN 'U'
        ELSE 'N' END"""
@@ -143,13 +143,13 @@ FROM t WHERE {keep}
 _LOOSE_HEAD_OFFICE = "coalesce(contains(right(num_cpfcnpj14, 6), '0001'), false)"
 _EXACT_HEAD_OFFICE = "coalesce(length(num_cpfcnpj14) >= 6 AND substr(num_cpfcnpj14, length(num_cpfcnpj14) - 5, 4) = '0001', false)"
 
-DELTA_ROOT_SQL = _root_sql(_LOOSE_HEAD_OFFICE, f"{norm_strict('numerocnpj9')} IS NOT NULL", _STATUS_BY_KEY)
+DELTA_ROOT_SQL = _root_sql(_LOOSE_HEAD_OFFICE, f"{norm_strict('numerocnpj9')} IS NOT NULL", STATUS_BY_KEY_CASE)
 DELTA_ROOT_WITH_UNCHANGED_SQL = _root_sql(
-    _LOOSE_HEAD_OFFICE, f"{norm_strict('numerocnpj9')} IS NOT NULL", _STATUS_BY_KEY, "status IS NOT NULL"
+    _LOOSE_HEAD_OFFICE, f"{norm_strict('numerocnpj9')} IS NOT NULL", STATUS_BY_KEY_CASE, "status IS NOT NULL"
 )
 DELTA_ROOT_LEGACY_SQL = _root_sql(_LOOSE_HEAD_OFFICE, "true", _STATUS_BY_HASH)
 DELTA_ROOT_EXACT_HEAD_OFFICE_SQL = _root_sql(
-    _EXACT_HEAD_OFFICE, f"{norm_strict('numerocnpj9')} IS NOT NULL", _STATUS_BY_KEY
+    _EXACT_HEAD_OFFICE, f"{norm_strict('numerocnpj9')} IS NOT NULL", STATUS_BY_KEY_CASE
 )
 
 
@@ -195,10 +195,10 @@ FROM t WHERE {keep}
 
 
 DELTA_ESTABLISHMENT_SQL = _establishment_sql(
-    ESTABLISHMENT_ALIGNED_SQL, _STATUS_BY_KEY, "status IN ('I', 'U', 'D')", True
+    ESTABLISHMENT_ALIGNED_SQL, STATUS_BY_KEY_CASE, "status IN ('I', 'U', 'D')", True
 )
 DELTA_ESTABLISHMENT_WITH_UNCHANGED_SQL = _establishment_sql(
-    ESTABLISHMENT_ALIGNED_SQL, _STATUS_BY_KEY, "status IS NOT NULL", True
+    ESTABLISHMENT_ALIGNED_SQL, STATUS_BY_KEY_CASE, "status IS NOT NULL", True
 )
 DELTA_ESTABLISHMENT_LEGACY_SQL = _establishment_sql(
     establishment_aligned_sql(
@@ -303,10 +303,10 @@ FROM t WHERE {keep}
 """
 
 
-DELTA_ACCOUNT_SQL = _account_sql(ACCOUNT_ALIGNED_SQL, _STATUS_BY_KEY)
-DELTA_ACCOUNT_WITH_UNCHANGED_SQL = _account_sql(ACCOUNT_ALIGNED_SQL, _STATUS_BY_KEY, "status IS NOT NULL")
+DELTA_ACCOUNT_SQL = _account_sql(ACCOUNT_ALIGNED_SQL, STATUS_BY_KEY_CASE)
+DELTA_ACCOUNT_WITH_UNCHANGED_SQL = _account_sql(ACCOUNT_ALIGNED_SQL, STATUS_BY_KEY_CASE, "status IS NOT NULL")
 DELTA_ACCOUNT_DEDUPED_SQL = _account_sql(
-    account_aligned_sql("state_account", _ACCOUNT_HASH, list(E.ACCOUNT_DEDUPED.dedupe_order)), _STATUS_BY_KEY
+    account_aligned_sql("state_account", _ACCOUNT_HASH, list(E.ACCOUNT_DEDUPED.dedupe_order)), STATUS_BY_KEY_CASE
 )
 DELTA_ACCOUNT_PRESENCE_ONLY_SQL = _account_sql(
     ACCOUNT_ALIGNED_SQL, "CASE WHEN in_lake AND NOT in_state THEN 'I' WHEN in_state AND NOT in_lake THEN 'D' END"

@@ -9,12 +9,14 @@ each snapshot were loaded in turn, and how the links between entities
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions.codes import normalize_code
 from snapdiff.functions.keys import account_number, key_is_complete
 from snapdiff.operators.compare import compare_consecutive
+from snapdiff.operators.dedupe import dedupe_by_key
 from snapdiff.operators.next_state import apply_labelled, labelled_alignment
 from snapdiff.operators.rules import CHANGES, DELETE, INSERT
 from snapdiff.operators.snapshot import SNAPSHOT_COLUMN, snapshot_dates
@@ -100,8 +102,8 @@ _REPLAY_INSERTS = {
 }
 
 
-def replay_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every snapshot in date order into an initially empty establishment state.
+def _replay(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[tuple]]:
+    """Load every snapshot in date order into an initially empty establishment state; the final state and all counts.
 
     Each step diffs one snapshot against the state left by the previous step
     and applies the delta.  The state is written to the shared workspace after
@@ -123,7 +125,59 @@ def replay_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(apply_labelled(labelled, current, _REPLAY_SPEC, _REPLAY_UPDATES, _REPLAY_INSERTS), step_path)
         counts.extend((d, s, int(n)) for s, n in obs.get.items() if n)
         current = spark.read.schema(_ESTABLISHMENT_STATE_SCHEMA).parquet(step_path)
-    return spark.createDataFrame(counts, f"{SNAPSHOT_COLUMN} date, status string, n bigint")
+    return current, counts
+
+
+def replay_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes per snapshot and status when all snapshots are loaded one after the other."""
+    return spark.createDataFrame(_replay(spark, tables_dir)[1], f"{SNAPSHOT_COLUMN} date, status string, n bigint")
+
+
+def next_state_replay_establishment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored establishments after all snapshots were loaded one after the other."""
+    return _replay(spark, tables_dir)[0]
+
+
+# --- versions over time -----------------------------------------------------------------
+
+
+def establishment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which name, segment and status each establishment had from when to when.
+
+    A version lasts over successive snapshots with the same values;
+    ``valid_to`` is the first snapshot without it, NULL for current versions.
+    An establishment that vanishes and returns starts a new version.  Windows
+    are per establishment and hold one row per snapshot.
+    """
+    lake = read_lake(spark, tables_dir)
+    dates = F.array(*[F.lit(d) for d in snapshot_dates(lake)]).cast("array<date>")
+    keyed = lake.where(F.col("num_cpfcnpj14").isNotNull()).withColumn("establishment_key", normalize_code("num_cpfcnpj14"))
+    held = dedupe_by_key(keyed, [SNAPSHOT_COLUMN, "establishment_key"], E.ESTABLISHMENT.dedupe_order)
+    values = F.struct(*ESTABLISHMENT_HASHED)
+    over_time = Window.partitionBy("establishment_key").orderBy("place")
+    placed = held.select("establishment_key", values.alias("values"), F.array_position(dates, F.col(SNAPSHOT_COLUMN)).cast("int").alias("place"))
+    goes_on = (F.lag("place").over(over_time) == F.col("place") - 1) & F.lag("values").over(over_time).eqNullSafe(F.col("values"))
+    numbered = placed.withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn("version", F.sum("starts").over(over_time))
+    versions = numbered.groupBy("establishment_key", "version", "values").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    return versions.select(
+        "establishment_key", "values.*", F.get(dates, F.col("first") - 1).alias("valid_from"), F.get(dates, F.col("last")).alias("valid_to")
+    )
+
+
+ESTABLISHMENT_HISTORY_SQL = f"""
+WITH d AS (SELECT anomesdia, row_number() OVER (ORDER BY anomesdia) AS n FROM (SELECT DISTINCT anomesdia FROM customer_lake)),
+s AS (
+  SELECT {norm("num_cpfcnpj14")} AS k, des_nome_cliente_razao_social AS a, cod_hierarquia_gq_segmento AS b,
+         des_cpfcnpj14_status AS c, n
+  FROM customer_lake JOIN d USING (anomesdia) WHERE num_cpfcnpj14 IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY n, k ORDER BY {order_by(list(E.ESTABLISHMENT.dedupe_order))}) = 1
+),
+v AS (SELECT *, n - row_number() OVER (PARTITION BY k, a, b, c ORDER BY n) AS run FROM s)
+SELECT k AS establishment_key, a AS des_nome_cliente_razao_social, b AS cod_hierarquia_gq_segmento,
+       c AS des_cpfcnpj14_status, (SELECT anomesdia FROM d WHERE d.n = min(v.n)) AS valid_from,
+       (SELECT anomesdia FROM d WHERE d.n = max(v.n) + 1) AS valid_to
+FROM v GROUP BY k, a, b, c, run
+"""
 
 
 # --- entity links ------------------------------------------------------------------

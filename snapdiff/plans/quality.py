@@ -297,13 +297,15 @@ def state_orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(F.col("id").alias("__root_id"), normalize_code("numerocnpj9").alias("__root_code"))
         .distinct()
     )
-    linked = establishments.join(roots, establishments["cnpj9id"] == roots["__root_id"], "left")
+    # rows without a link need no root, so they stay out of the join
+    unset = establishments.where(F.col("cnpj9id").isNull()).withColumn("issue", F.lit(ROOT_UNSET))
+    linked = establishments.where(F.col("cnpj9id").isNotNull()).join(roots, F.col("cnpj9id") == F.col("__root_id"), "left")
     issue = (
-        F.when(F.col("cnpj9id").isNull(), F.lit(ROOT_UNSET))
-        .when(F.col("__root_id").isNull(), F.lit(ROOT_MISSING))
+        F.when(F.col("__root_id").isNull(), F.lit(ROOT_MISSING))
         .when(~F.coalesce(normalize_code("cnpj9") == F.col("__root_code"), F.lit(False)), F.lit(ROOT_MISMATCH))
     )
-    return linked.select("id", "cnpj", "cnpj9", "cnpj9id", issue.alias("issue")).where(F.col("issue").isNotNull())
+    broken = linked.select("id", "cnpj", "cnpj9", "cnpj9id", issue.alias("issue")).where(F.col("issue").isNotNull())
+    return broken.unionByName(unset)
 
 
 STATE_ORPHAN_LINKS_SQL = f"""

@@ -5,17 +5,17 @@
 
 1. trims and validates the entity list, rejecting unknown names before any
    data is read;
-2. reads the lake once as one DataFrame and resolves its latest snapshot
-   once; the snapshot, narrowed to the columns the selected entities use, is
-   shared by every entity.  On columnar storage each entity's plan then scans
-   only its own columns, which measured faster than persisting the snapshot;
-   ``share_snapshot=True`` persists it instead (memory, spilling to disk; a
-   lost block is recomputed from the scan), which pays off for text sources;
+2. resolves the latest snapshot and reads it once for all selected entities,
+   narrowed to the columns they use.  It is kept in memory, spilling to disk,
+   and a lost block is recomputed from the scan.  ``share_snapshot=False``
+   lets each entity scan its own columns instead;
 3. diffs each selected entity against its state, in a fixed order, and writes
    the delta to ``<root>/<run_id>/<entity>/status=X``; counts per status are
    observed during that write;
 4. stops at the first failing entity, skipping later ones;
-5. writes the counts per entity and status, with their JSON rendering, next
+5. writes the rows that cannot be keyed, from the snapshot and from the state,
+   to ``<root>/<run_id>/_rejects/<entity>``;
+6. writes the counts per entity and status, with their JSON rendering, next
    to the deltas (``_summary``).
 
 Writing with ``overwrite`` per entity folder means a rerun of the same run id
@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.operators.counts import run_summary as summarise_counts
 from snapdiff.operators.counts import status_counts as count_statuses
-from snapdiff.operators.diff import diff
+from snapdiff.operators.diff import diff, lake_rejects, state_rejects
 from snapdiff.operators.snapshot import latest_snapshot_date
 from snapdiff.operators.snapshot import select_snapshot as select_lake_snapshot
 from snapdiff.operators.spec import STATUS, EntitySpec
@@ -57,7 +57,7 @@ from snapdiff.plans.deltas import (
     delta_establishment,
     entity_delta,
 )
-from snapdiff.sources.sinks import delta_path, read_delta, write_delta
+from snapdiff.sources.sinks import delta_path, read_delta, write_delta, write_table
 from snapdiff.sources.tables import read_lake, read_table
 from snapdiff.sources.workspace import new_run_id, workspace_path
 
@@ -120,13 +120,13 @@ def reconcile(
     root: str,
     run_id: str,
     specs: Mapping[str, EntitySpec] = E.CURRENT_SPECS,
-    share_snapshot: bool = False,
+    share_snapshot: bool = True,
     snapshot_date: dt.date | None = None,
 ) -> tuple[DataFrame, RunReport]:
     """Run the job; return the combined view of the written deltas and the run report.
 
-    ``share_snapshot=True`` persists the narrowed snapshot for all entities
-    instead of letting each entity's plan scan its own columns.
+    ``share_snapshot=False`` lets each entity's plan scan its own columns
+    instead of reading the snapshot once for all.
     ``snapshot_date`` selects a snapshot other than the latest (it must have rows).
     """
     selected = parse_entity_list(entities, tuple(n for n in E.ENTITY_ORDER if n in specs))
@@ -159,9 +159,13 @@ def _run_entities(
     for entity in selected:
         spec = specs[entity]
         try:
-            delta = diff(snapshot, load_state(entity), spec)
+            state = load_state(entity)
+            delta = diff(snapshot, state, spec)
             path = delta_path(report.root, report.run_id, entity)
             report.counts[entity] = write_delta(delta, path)
+            rejects = f"{report.root}/{report.run_id}/_rejects/{entity}"
+            write_table(lake_rejects(snapshot, spec), f"{rejects}/lake")
+            write_table(state_rejects(state, spec), f"{rejects}/state")
         except Exception as exc:
             log.error("entity %s failed, skipping the rest of run %s: %s", entity, report.run_id, exc)
             raise EntityFailed(entity, report, exc) from exc
@@ -185,9 +189,12 @@ def _state_loader(spark: SparkSession, tables_dir: str, tables: Mapping[str, str
 
 
 def reconcile_entities(
-    spark: SparkSession, tables_dir: str, entities: str = "CNPJ9,CNPJ14,CARTEIRA,CONTA"
+    spark: SparkSession, tables_dir: str, entities: str = "CNPJ9,CNPJ14,CARTEIRA,CONTA", run_id: str | None = None
 ) -> DataFrame:
-    """The main job over a folder of tables, writing under the shared workspace."""
+    """The main job over a folder of tables, writing under the shared workspace.
+
+    Give the ``run_id`` of a run that was stopped to replace what it left.
+    """
     selected = parse_entity_list(entities)  # validate before touching any data
     combined, _ = reconcile(
         spark,
@@ -195,12 +202,12 @@ def reconcile_entities(
         _state_loader(spark, tables_dir, E.CURRENT_STATE_TABLES),
         ",".join(selected),
         workspace_path(spark, "runs"),
-        new_run_id(),
+        run_id or new_run_id(),
     )
     return combined
 
 
-def reconcile_entities_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reconcile_entities_legacy(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """The older job version: all four entities with the legacy rules."""
     combined, _ = reconcile(
         spark,
@@ -208,7 +215,7 @@ def reconcile_entities_legacy(spark: SparkSession, tables_dir: str) -> DataFrame
         _state_loader(spark, tables_dir, E.LEGACY_STATE_TABLES),
         ",".join(E.ENTITY_ORDER),
         workspace_path(spark, "legacy_runs"),
-        new_run_id("legacy"),
+        run_id or new_run_id("legacy"),
         specs=E.LEGACY_SPECS,
     )
     return combined

@@ -83,6 +83,19 @@ def explode_records(pages: DataFrame, fields: Sequence[str] | None = None) -> Da
     )
 
 
+def set_records(pages: DataFrame, entity_set: str, fields: str | T.StructType) -> DataFrame:
+    """Every record ``r`` of any entity set, with its page's ``page_id`` and ``fetched_at`` and its ``place`` there.
+
+    ``fields`` is the schema of the wanted record fields; the parser skips the
+    rest.  Pages fetched again are not removed, so page bodies are not shuffled:
+    callers keep the version of a record that they want.
+    """
+    record = fields if isinstance(fields, T.StructType) else T.StructType.fromDDL(fields)
+    page = T.StructType([T.StructField("value", T.ArrayType(record))])
+    parsed = pages.where(F.col("entity_set") == entity_set).withColumn("page", F.from_json("body", page))
+    return parsed.select("page_id", "fetched_at", F.posexplode("page.value").alias("place", "r"))
+
+
 def parse_timestamp(col: Column) -> Column:
     """ISO-8601 UTC text to a timestamp; unparseable text gives NULL in any ANSI mode."""
     return F.try_to_timestamp(col)

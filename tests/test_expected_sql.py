@@ -6,7 +6,7 @@ import pytest
 
 from conftest import tables_root
 from oracle import assert_same_bag
-from snapdiff.plans import catalog, crm, deltas, history, quality, runs, states, steps, streams
+from snapdiff.plans import catalog, crm, deltas, history, loading, quality, runs, states, steps, streams
 
 PAIRS = {
     "project_rename": (steps.project_rename, steps.PROJECT_RENAME_SQL),
@@ -68,6 +68,9 @@ PAIRS = {
     "crm_establishment_drift": (crm.crm_establishment_drift, crm.CRM_ESTABLISHMENT_DRIFT_SQL),
     "stream_crm_pages": (streams.stream_crm_pages, crm.STREAM_CRM_PAGES_SQL),
     "stream_establishment_changes": (streams.stream_establishment_changes, history.STREAM_ESTABLISHMENT_CHANGES_SQL),
+    "establishment_load_plan": (loading.establishment_load_plan, loading.ESTABLISHMENT_LOAD_PLAN_SQL),
+    "establishment_history": (history.establishment_history, history.ESTABLISHMENT_HISTORY_SQL),
+    "crm_contact_directory": (crm.crm_contact_directory, crm.CRM_CONTACT_DIRECTORY_SQL),
     "scan_catalog_table": (catalog.scan_catalog_table, catalog.SCAN_CATALOG_TABLE_SQL),
     "next_state_root": (states.next_state_root, states.NEXT_STATE_ROOT_SQL),
     "next_state_establishment": (states.next_state_establishment, states.NEXT_STATE_ESTABLISHMENT_SQL),
