@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapdiff.functions.codes import normalize_code
 from snapdiff.operators.snapshot import select_snapshot
 from snapdiff.plans.sql import norm
-from snapdiff.sources.crm import account_records, explode_records, parse_timestamp, select_records, set_records, unique_pages
+from snapdiff.sources.crm import account_records, parse_timestamp, select_records, set_records, unique_records
 from snapdiff.sources.sinks import write_table
 from snapdiff.sources.tables import read_lake, read_table
 from snapdiff.sources.versioned import read_current, write_version
@@ -74,7 +74,7 @@ def upsert_latest(spark: SparkSession, root: str, records: DataFrame, version: s
 
 def crm_pages_records(pages: DataFrame) -> DataFrame:
     """Account records with the fetch time and page number of their page."""
-    records = explode_records(unique_pages(pages))
+    records = unique_records(pages)
     return records.select(
         F.col("r.accountid").alias("accountid"),
         F.col("r.name").alias("name"),
@@ -89,7 +89,7 @@ def crm_pages_records(pages: DataFrame) -> DataFrame:
 def crm_accounts_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current row of every CRM account, upserted into a table keyed by account id."""
     pages = read_table(spark, tables_dir, PAGES_TABLE)
-    root = workspace_path(spark, "crm", LAYOUT_VERSION, "accounts_latest", source_tag(tables_dir))
+    root = workspace_path(spark, "crm", LAYOUT_VERSION, "accounts_by_version", source_tag(tables_dir))
     table = upsert_latest(spark, root, crm_pages_records(pages), new_run_id())
     return table.select(*_LATEST_COLUMNS)
 

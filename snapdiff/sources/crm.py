@@ -50,27 +50,6 @@ def page_schema(fields: Sequence[str] | None = None) -> T.StructType:
     return T.StructType([T.StructField("value", T.ArrayType(record_schema(fields), True), True)])
 
 
-def unique_pages(pages: DataFrame, entity_set: str = "accounts") -> DataFrame:
-    """One stored page per page number of the entity set: the earliest fetch.
-
-    Retries repeat a page's number (and body); the partial aggregate keeps one
-    candidate per page number per map task before the shuffle.
-    """
-    first = F.min(F.struct("fetched_at", "page_id", "body")).alias("__first")
-    return (
-        pages.where(F.col("entity_set") == F.lit(entity_set))
-        .groupBy("entity_set", "page_no")
-        .agg(first)
-        .select(
-            "entity_set",
-            "page_no",
-            F.col("__first.fetched_at").alias("fetched_at"),
-            F.col("__first.page_id").alias("page_id"),
-            F.col("__first.body").alias("body"),
-        )
-    )
-
-
 def explode_records(pages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """One row per record of each page, with the page's columns and the record as ``r``.
 
@@ -96,6 +75,20 @@ def set_records(pages: DataFrame, entity_set: str, fields: str | T.StructType) -
     return parsed.select("page_id", "fetched_at", F.posexplode("page.value").alias("place", "r"))
 
 
+def unique_records(pages: DataFrame, entity_set: str = "accounts", fields: Sequence[str] | None = None) -> DataFrame:
+    """Records ``r`` of the earliest fetch of every page, with the page's columns.
+
+    Bodies are parsed before repeated pages are removed, so only the wanted
+    fields are shuffled.
+    """
+    records = F.from_json("body", page_schema(fields)).getField("value").alias("records")
+    fetched = pages.where(F.col("entity_set") == F.lit(entity_set)).select(
+        "entity_set", "page_no", F.struct("fetched_at", "page_id", records).alias("page")
+    )
+    first = fetched.groupBy("entity_set", "page_no").agg(F.min("page").alias("page"))
+    return first.select("entity_set", "page_no", "page.fetched_at", "page.page_id", F.explode("page.records").alias("r"))
+
+
 def parse_timestamp(col: Column) -> Column:
     """ISO-8601 UTC text to a timestamp; unparseable text gives NULL in any ANSI mode."""
     return F.try_to_timestamp(col)
@@ -103,7 +96,7 @@ def parse_timestamp(col: Column) -> Column:
 
 def account_records(pages: DataFrame, entity_set: str = "accounts") -> DataFrame:
     """All account records of the stored pages, typed."""
-    return typed_account_records(explode_records(unique_pages(pages, entity_set)))
+    return typed_account_records(unique_records(pages, entity_set))
 
 
 def typed_account_records(records: DataFrame) -> DataFrame:
@@ -134,7 +127,7 @@ def select_records(
     the fields it reads so that the parser extracts only what is needed.
     """
     needed = list(dict.fromkeys([*fields, *condition_fields]))
-    records = explode_records(unique_pages(pages, entity_set), needed).select(
+    records = unique_records(pages, entity_set, needed).select(
         *[F.col(f"r.`{f}`").alias(f) for f in needed]
     )
     if condition is not None:

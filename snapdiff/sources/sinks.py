@@ -18,14 +18,14 @@ from pyspark.sql.types import StructType
 
 from snapdiff.operators.rules import CHANGES, UNCHANGED
 from snapdiff.operators.spec import STATUS
-from snapdiff.sources.lake_tables import LAKE_TEXT_OPTIONS
+from snapdiff.sources.lake_tables import LAKE_TEXT_OPTIONS, LINE_BREAKS
 
 PARQUET = "parquet"
 
 
 def format_options(fmt: str) -> dict[str, str]:
     """Options that bring every value back unchanged; text files use the lake's dialect on both sides."""
-    return LAKE_TEXT_OPTIONS if fmt == "csv" else {}
+    return LAKE_TEXT_OPTIONS | LINE_BREAKS if fmt == "csv" else {}
 
 
 def delta_path(root: str, run_id: str, entity: str) -> str:

@@ -1,7 +1,7 @@
 """A keyed table kept as immutable versions, for upserts without a table format.
 
-Each write produces a new folder ``<root>/v=<version>`` holding the whole
-merged table; readers take the greatest complete version (one with Spark's
+Each write produces a new folder ``<root>/v=<number>-<name>`` holding the whole
+merged table, numbered one above all before it; readers take the greatest complete version (one with Spark's
 ``_SUCCESS`` marker).  An upsert reads the current version, unions the new
 rows, keeps one row per key and writes the next version, so rerunning an
 upsert with the same input never duplicates rows, and a failed write leaves
@@ -46,7 +46,11 @@ def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFram
 
 
 def write_version(df: DataFrame, root: str, version: str) -> str:
-    path = f"{root.rstrip('/')}/{VERSION_PREFIX}{version}"
+    """Write the next version; returns its path.  ``version`` only tells apart writers that start at the same time."""
+    fs, hroot = filesystem(df.sparkSession, root)
+    names = [status.getPath().getName() for status in fs.listStatus(hroot)] if fs.exists(hroot) else []
+    numbers = [int(name.removeprefix(VERSION_PREFIX).split("-")[0]) for name in names if name.startswith(VERSION_PREFIX)]
+    path = f"{root.rstrip('/')}/{VERSION_PREFIX}{max(numbers, default=0) + 1:010d}-{version}"
     df.write.mode("overwrite").parquet(path)
     return path
 

@@ -21,6 +21,7 @@ from snapdiff.sources.lake_tables import (
     read_state_csv,
 )
 from snapdiff.sources.sinks import read_delta, write_delta
+from snapdiff.sources.versioned import read_current, write_version
 
 PAGE_SCHEMA = {"page_id": "bigint", "page_no": "int", "fetched_at": "timestamp"}
 
@@ -129,7 +130,7 @@ def test_partitioned_text_table_registration(spark, tmp_path):
         (folder / "part-0.csv").write_text(body, encoding="utf-8")
     name = "tests_lake.partitioned"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    create_partitioned_text_table(spark, name, str(root), columns=tuple(cols))
+    create_partitioned_text_table(spark, name, str(root), columns=tuple(cols), line_breaks=True)
     assert spark.table(name).count() == 0
     add_partition(spark, name, dt.date(2024, 10, 30), str(root / "anomesdia=2024-10-30"))
     add_partition(spark, name, dt.date(2024, 10, 30), str(root / "anomesdia=2024-10-30"))
@@ -205,3 +206,22 @@ def test_rerun_replaces_all_statuses_under_dynamic_overwrite(spark, tmp_path):
         assert rows(read_delta(spark, path, again.schema)) == [("3", "I")]
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_large_text_files_are_split_unless_values_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "state.csv").write_text("id,hash\n" + "".join(f"{i},h{i}\n" for i in range(20_000)), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        split = read_state_csv(spark, str(tmp_path))
+        whole = read_state_csv(spark, str(tmp_path), line_breaks=True)
+        assert split.rdd.getNumPartitions() > 1 == whole.rdd.getNumPartitions()
+        assert split.count() == whole.count() == split.distinct().count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_later_version_of_a_table_counts_whatever_its_name(spark, tmp_path):
+    root = str(tmp_path / "table")
+    for value, name in enumerate(["b", "a", "c", "a"]):
+        write_version(spark.range(value, value + 1), root, name)
+        assert read_current(spark, root, spark.range(1).schema).first().id == value
