@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, against brute force, exact round trips and planted cases."""
 
 import re
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -187,6 +188,25 @@ def test_licences_by_wording(spark, nothing):
     assert licences.scan_licences(again).count() == 2
 
 
+def test_licences_inside_longer_passages(spark):
+    # made-up surroundings
+    mit, gpl = licences.TEMPLATES[3][1], next(w for n, w in licences.TEMPLATES if n == "GPL-3.0" and "redistribute" in w).translate({91: None, 93: None})
+    header = ["Copyright 2020 The Authors of Something", "", *textwrap.wrap(gpl, 60), "", "You should have received a copy of it, see the web page."]
+    sentence = "Source code is available on the project page and is licensed under the MIT License. "
+    texts = [
+        (1, "\n".join(f"# {line}" for line in header)),
+        (2, f"import x /* Copyright (c) 2021 Somebody Else. All rights reserved. {mit} The above notice stays. */ x.run()"),
+        (3, sentence),
+        (4, sentence * 2 + "Texts: licensed under CC BY-SA 4.0, as ever."),
+        (5, "This project is licensed under the terms of the Fancy Fruit license. We like the license."),
+    ]
+    found = licences.scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(1, "GPL-3.0"), (2, "MIT"), (3, "MIT"), (4, "CC-BY-SA-4.0"), (4, "MIT"), (4, "MIT")]
+    text = dict(texts)
+    assert all(text[r.doc_id][r.start :].startswith(r.passage) for r in found)
+    assert {r.passage for r in found if r.doc_id == 3} == {"licensed under the MIT License"}
+
+
 def test_passages_alike_enough_have_a_telling_word():
     rng = np.random.default_rng(3)
     for _, wording in licences.TEMPLATES:
