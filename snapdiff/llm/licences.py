@@ -76,6 +76,109 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons [Attribution 4.0] International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons [Attribution-ShareAlike 4.0] International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons [Attribution-NonCommercial 4.0] International License."),
+    ("MIT", "Distributed under the [MIT License]."),
+    (
+        "MIT",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+        "Software.",
+    ),
+    ("Apache-2.0", "Licensed under the [Apache License 2.0]."),
+    (
+        "Apache-2.0",
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an '
+        '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific '
+        "language governing permissions and limitations under the License.",
+    ),
+    ("GPL-2.0", "This work is licensed under the [GNU General] Public License, [version 2]."),
+    ("LGPL-2.1", "This work is licensed under the GNU [Lesser General] Public License, version [2.1]."),
+    ("LGPL-3.0", "This work is licensed under the GNU [Lesser General] Public License, [version 3]."),
+    ("AGPL-3.0", "This work is licensed under the GNU [Affero General] Public License, [version 3]."),
+    (
+        "LGPL-2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU [Lesser General] "
+        "Public License as published by the Free Software Foundation; either version [2.1] of the License, or (at your option) "
+        "any later version.",
+    ),
+    (
+        "LGPL-2.0",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU [Library General] "
+        "Public License as published by the Free Software Foundation; either [version 2] of the License, or (at your option) "
+        "any later version.",
+    ),
+    (
+        "LGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU [Lesser General] "
+        "Public License as published by the Free Software Foundation, either [version 3] of the License, or (at your option) "
+        "any later version.",
+    ),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU [Affero General] "
+        "Public License as published by the Free Software Foundation, either [version 3] of the License, or (at your option) "
+        "any later version.",
+    ),
+    ("BSD", "Licensed under the [BSD License]."),
+    ("BSD", "Use of this source code is governed by a [BSD style] license that can be found in the LICENSE file."),
+    (
+        "BSD",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer.",
+    ),
+    (
+        "BSD",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution.",
+    ),
+    (
+        "BSD",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
+    ),
+    ("MPL-2.0", "Licensed under the [Mozilla Public] License, version [2.0]."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "Unlicense",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or "
+        "as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    ("CC0-1.0", "Licensed under [CC0 1.0] Universal."),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide. This software is distributed without any warranty.",
+    ),
+    (
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+        "for any damages arising from the use of this software.",
+    ),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+        "and redistribute it freely, subject to the following restrictions:",
+    ),
+    ("BSL-1.0", "Distributed under the [Boost Software] License, Version 1.0."),
+    (
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        'accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and '
+        "transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software "
+        "is furnished to do so, all subject to the following:",
+    ),
+    (
+        "EPL-1.0",
+        "All rights reserved. This program and the accompanying materials are made available under the terms of the [Eclipse "
+        "Public] License [v1.0] which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    ),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the [Eclipse Public] License [2.0] "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ),
 )
 
 WORD = r"[\p{L}\p{N}]+"

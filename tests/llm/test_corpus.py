@@ -207,6 +207,27 @@ def test_licences_inside_longer_passages(spark):
     assert {r.passage for r in found if r.doc_id == 3} == {"licensed under the MIT License"}
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+        "by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        "LGPL-2.1": gnu.format("library", "Lesser General", "2.1"),
+        "LGPL-3.0": gnu.format("library", "Lesser General", "3"),
+        "AGPL-3.0": gnu.format("program", "Affero General", "3"),
+        "GPL-2.0": gnu.format("program", "General", "2"),
+        "GPL-3.0": gnu.format("program", "General", "3"),
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "BSL-1.0": "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)",
+    }
+    found = licences.scan_licences(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == sorted((name, name) for name in texts)
+    every = [(f"{i} {name}", wording) for i, (name, wording) in enumerate(licences.TEMPLATES)]
+    found = licences.scan_licences(spark.createDataFrame(every, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == sorted((key, key.split()[1]) for key, _ in every)
+
+
 def test_passages_alike_enough_have_a_telling_word():
     rng = np.random.default_rng(3)
     for _, wording in licences.TEMPLATES:
