@@ -2,10 +2,10 @@
 
 Three patterns always count: credentials assigned to a telling name, cloud
 access keys and long hexadecimal runs.  Other long strings count when they
-stand near a sensitive word and zstandard, primed with common identifiers and
-the text around them, can hardly compress them: words, identifiers and
-repetitions of the surroundings cost few extra bytes, random keys cost nearly
-their full length.
+have a sensitive word in them or on either side and zstandard, primed with
+common identifiers and the text around them, can hardly compress them: words,
+identifiers and repetitions of the surroundings cost few extra bytes, random
+keys cost nearly their full length.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ LONG_HEX = re.compile(r"[0-9a-f]{16}")
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 12, 18, 16
 
 MIN_NOVEL = 20
-NOVEL = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_NOVEL)
+#: A long string with its padding; what stands before an inner "=" is a string of its own, as a rule the value's name.
+NOVEL = re.compile(r"[A-Za-z0-9+/_-]{%d,}(?:=+(?![A-Za-z0-9+/_-]))?" % MIN_NOVEL)
+NAME = re.compile(r"[A-Za-z/_-]+|[A-Z0-9]+(?:_[A-Z0-9]+)+")
 SENSITIVE = re.compile(
     r"pass|pwd|secret|token|key|auth|bearer|credential|private|signature|session|cookie|jwt|login", re.IGNORECASE | re.ASCII
 )
@@ -93,12 +95,12 @@ def secret_spans(text: str | None) -> list[Span]:
         place = text.index(word, place)
         for m in NOVEL.finditer(word) if len(word) >= MIN_NOVEL else ():
             start, end = place + m.start(), place + m.end()
-            if any(a < end and start < b for a, b in known) or not re.search("[0-9A-Z]", m[0][1:]):
+            if any(a < end and start < b for a, b in known) or (text[end : end + 1] == "=" and NAME.fullmatch(m[0])):
                 continue
-            before = text[max(0, start - SURROUNDINGS) : start]
-            if not SENSITIVE.search(before[-CONTEXT:]):
+            before, after = text[max(0, start - SURROUNDINGS) : start], text[end : end + SURROUNDINGS]
+            if not SENSITIVE.search(before[-CONTEXT:] + m[0] + after[:CONTEXT]):
                 continue
-            if novelty(m[0], before, text[end : end + SURROUNDINGS]) >= MIN_NOVELTY:
+            if novelty(m[0], before, after) >= MIN_NOVELTY:
                 found.append(Span(start, 3, end))
         place += len(word)
     return sorted(found)

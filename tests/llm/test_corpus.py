@@ -90,6 +90,20 @@ def test_secrets_are_found_and_blotted_out():
     assert secret_scan.secret_spans(None) == [] and secret_scan.redact(None) is None
 
 
+def test_novel_secrets_beside_names_and_words():
+    # all credentials here are made up
+    mixed, padded, lower = "qZ8vR2mK9xW4tB7nL1cY6dF3gH5jP0sA", "Zk3vQ8xT1mB7rW5nY2cL9dH4gJ6pS0fAuE==", "xqzjvkwpyhgbfqumtzoxcjrdwvkq"
+    texts = {
+        f"STRIPE_PRIVATE_KEY={mixed}": mixed,
+        f"AccountName=store;AccountKey={padded};Suffix=net": padded,
+        f"please use {mixed} as the login key": mixed,
+        f"the login key is {lower} for now": lower,
+        f"PRODUCTION_STORAGE_PRIVATE_KEY={mixed} # rotate": mixed,
+    }
+    for text, secret in texts.items():
+        assert secret_scan.redact(text) == text.replace(secret, "<novel secret>")
+
+
 def test_mix_meets_targets(spark, docs, nothing):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == len(ROWS)
