@@ -3,9 +3,10 @@
 Every distinct word of a text votes on each bit of the fingerprint with the
 bits of its hash, long words more than short ones, which are common.  Texts
 that share much of their vocabulary agree in most bits.  The search cuts
-fingerprints into one block more than the radius has bits; whatever lies within
-the radius agrees in at least one whole block, so one table per block, keyed by
-that block, finds every match.
+fingerprints into blocks, more than half as many as the radius has bits;
+whatever lies within the radius differs in at most one bit of some block.  With
+one table per block, a query finds every match under its own blocks and those
+with one bit flipped.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ from snapdiff.llm.staging import CACHE_LIMIT, process_cache
 
 BITS = 256
 LONGS = BITS // 64
-RADIUS = 11
+#: Of 44 pairs of texts that share four fifths of their five-word passages or more, half differed in up to 17 bits and all
+#: but one in up to 35.
+RADIUS = 35
+LEAST_BLOCKS = 5  # so that a block and its number fit a long
 DOCS_PER_RANGE = 1_500
 
 
@@ -134,13 +138,22 @@ def near_fingerprints(queries: DataFrame, index: DataFrame, radius: int = RADIUS
 
     Both tables have a column ``fingerprint``.  The search is exact.
     """
-    digits = BITS // 4 // (radius + 1)
-
-    def keyed(df: DataFrame, name: str) -> DataFrame:
-        blocks = (F.conv(F.substring("fingerprint", 1 + i * digits, digits), 16, 10).cast("long") * (radius + 1) + i for i in range(radius + 1))
-        return df.select("fingerprint").distinct().select(F.unhex("fingerprint").alias(name), F.explode(F.array(*blocks)).alias("block"))
-
-    met = keyed(queries, "query").join(keyed(index, "found"), "block")
+    count = max(radius // 2 + 1, LEAST_BLOCKS)
+    borders = [i * BITS // count for i in range(count + 1)]
+
+    def block(i: int) -> Column:
+        """Bits of a fingerprint between two borders, cut from the hexadecimal digits around them."""
+        first, last = borders[i] // 4, -(-borders[i + 1] // 4)
+        digits = F.conv(F.substring("fingerprint", first + 1, last - first), 16, 10).cast("long")
+        return F.shiftright(digits, 4 * last - borders[i + 1]).bitwiseAND(F.lit((1 << (borders[i + 1] - borders[i])) - 1))
+
+    def keyed(df: DataFrame, name: str, flips: bool) -> DataFrame:
+        masks = lambda i: [0, *(1 << k for k in range(borders[i + 1] - borders[i]) if flips)]
+        blocks = F.array(*(F.struct(block(i).alias("bits"), F.lit(i).alias("table"), F.lit(masks(i)).cast("array<long>").alias("masks")) for i in range(count)))
+        keys = F.flatten(F.transform(blocks, lambda b: F.transform(b["masks"], lambda m: b["bits"].bitwiseXOR(m) * count + b["table"])))
+        return df.select("fingerprint").distinct().select(F.unhex("fingerprint").alias(name), F.explode(keys).alias("block"))
+
+    met = keyed(queries, "query", True).join(keyed(index, "found", False), "block")
     near = met.withColumn("distance", _distance("query", "found")).filter(F.col("distance") <= radius)
     text = lambda name: F.lower(F.hex(name))
     return near.select(text("query").alias("query"), text("found").alias("fingerprint"), "distance").distinct()

@@ -175,6 +175,21 @@ def test_fingerprint_search_is_exact(spark):
     assert got == want
 
 
+def test_fingerprint_search_reaches_near_copies(spark):
+    rng = np.random.default_rng(7)
+    words = ["".join(rng.choice(list("abcdefghij"), rng.integers(2, 9))) for _ in range(400)]
+    copies = [" ".join(w if rng.random() > 0.01 else f"new{i}x{k}" for k, w in enumerate(words)) for i in range(12)]
+    prints = [fingerprints.word_votes(text) for text in copies] + [rng.integers(0, 256, 32, np.uint8) for _ in range(20)]
+    distances = np.array([[np.bitwise_count(p ^ q).sum() for q in prints] for p in prints])
+    assert (distances[:12, :12] > 11).any()
+    table = spark.createDataFrame([(p.tobytes().hex(),) for p in prints], "fingerprint string")
+    for radius in (3, 20, 35, 36):
+        found = fingerprints.near_fingerprints(table, table, radius).count()
+        assert found == (distances <= radius).sum()
+    # the default radius finds nine of ten copies at least, and nothing else
+    assert 0.9 * 12 * 12 <= fingerprints.near_fingerprints(table, table).count() - 20 <= 12 * 12
+
+
 def test_embeddings_match_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 16))
