@@ -71,6 +71,9 @@ def mixing_plan(sizes: DataFrame, seed: int = SEED, **shares) -> DataFrame:
     cut = targets.withColumn("whole", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))).withColumn(
         "rest", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")
     )
+    # a rest that rounds up to the whole source is one more repetition
+    full = (F.col("rest") == F.col("source_size")) & (F.col("rest") > 0)
+    cut = cut.withColumns({"whole": F.col("whole") + full.cast("long"), "rest": F.when(full, F.lit(0)).otherwise(F.col("rest")).cast("long")})
     cut = stage(cut, "targets")
     named = lambda df: df.withColumnRenamed("source", "of")
     slice_of = F.shiftright("draw", 64 - BUCKET_BITS)

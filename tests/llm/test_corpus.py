@@ -122,6 +122,13 @@ def test_mix_meets_targets(spark, docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_rest_that_rounds_to_the_whole_source_is_taken(spark):
+    rows = spark.createDataFrame([(1, "word", "a")], "doc_id long, text string, source string")
+    assert [r.taken for r in mixing.mix_sources(rows, total_share=0.6).collect()] == [1]
+    assert [r.taken for r in mixing.mix_sources(rows, total_share=1.6).collect()] == [2]
+    assert [r.taken for r in mixing.mix_sources(rows, total_share=0.4).collect()] == [0]
+
+
 def test_token_counts_equal_the_tokenizer(docs, nothing):
     tokenizer = tokens.load_tokenizer(tokens.tokenizer_text(token_counts.TOKENIZER))
     want = sorted((i, len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for i, t, _ in ROWS)
