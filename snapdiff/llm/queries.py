@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.llm import (
+    clustering,
     embedding_dedup,
+    filter_audit,
     fingerprints,
     languages,
     licences,
     mixing,
     near_copies,
     packing,
+    repeated_passages,
     secret_scan,
     token_counts,
     toxicity,
@@ -88,3 +91,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = languages.train_on(docs.filter(_fold(4) != 2))
     found = languages.identify_languages(docs, model)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stood in earlier ones, with a checksum of the words left."""
+    rest = repeated_passages.drop_repeats(read_table(spark, tables_dir, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every usable vector, with a checksum of its centroid."""
+    found = clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
