@@ -9,7 +9,8 @@ db.customer_lake``) and each entity's state from its own file
 (``--state CNPJ9=/path/state_root.csv``; ``.csv`` files are read as text
 with a header, anything else as Parquet).  Deltas, counts and the run
 summary are written under ``spark.checkpoint.dir``; the summary is printed
-as one JSON line.
+as one JSON line.  ``--entities`` also takes the links between entities
+(``CNPJ9_CARTEITA``, ``CONTA_CLIENTE``, ``CLIENTE_CARTEIRA``, ``CARTEIRA_CONTA``).
 """
 
 from __future__ import annotations
@@ -43,9 +44,9 @@ def main(argv: list[str] | None = None) -> None:
                         help="snapshot date (YYYY-MM-DD) to reconcile instead of the latest; it must have rows")
     args = parser.parse_args(argv)
 
-    specs = E.LEGACY_SPECS if args.legacy else E.CURRENT_SPECS
-    tables = E.LEGACY_STATE_TABLES if args.legacy else E.CURRENT_STATE_TABLES
-    selected = parse_entity_list(args.entities)  # reject unknown names before starting Spark work
+    specs = E.LEGACY_SPECS if args.legacy else E.ALL_SPECS
+    tables = E.LEGACY_STATE_TABLES if args.legacy else E.ALL_STATE_TABLES
+    selected = parse_entity_list(args.entities, tuple(specs))  # reject unknown names before starting Spark work
     state_paths = dict(_entity_path(item) for item in args.state)
     missing = [e for e in selected if e not in state_paths and not args.tables]
     if missing or (not args.tables and not args.lake_table):
@@ -83,7 +84,7 @@ def _entity_path(item: str) -> tuple[str, str]:
     entity, sep, path = item.partition("=")
     if not sep or not path:
         raise SystemExit(f"--state takes ENTITY=PATH, got {item!r}")
-    parse_entity_list(entity)
+    parse_entity_list(entity, tuple(E.ALL_SPECS))
     return entity.strip(), path
 
 

@@ -61,11 +61,14 @@ def dedupe_by_key(
     aggregate (no sort, partial per map task).  It pays off when the
     combinations are far fewer than the rows, as for portfolios, whose number
     does not grow with the customers; it costs one more, small, exchange.
+    Without ``order`` and ``payload`` the distinct keys are returned.
     """
     keys = list(keys)
     order = [c for c in order if c not in keys]
     extra = [c for c in dict.fromkeys(payload) if c not in order and c not in keys]
     rows = df.select(*keys, *order, *extra)
+    if not order and not extra:
+        return rows.distinct()
     if pre_distinct:
         rows = rows.distinct()
     ranking = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order + extra])

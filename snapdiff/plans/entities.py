@@ -28,6 +28,7 @@ from snapdiff.operators.spec import (
     EntitySpec,
     KeyPart,
     lake,
+    lake_key,
     state,
     state_key,
 )
@@ -39,6 +40,12 @@ CARTEIRA = "CARTEIRA"
 CONTA = "CONTA"
 ENTITY_ORDER = (CNPJ9, CNPJ14, CARTEIRA, CONTA)
 
+# Links between entities, processed after them.  The first name's spelling is the one callers use.
+CNPJ9_CARTEITA = "CNPJ9_CARTEITA"
+CONTA_CLIENTE = "CONTA_CLIENTE"
+CLIENTE_CARTEIRA = "CLIENTE_CARTEIRA"
+CARTEIRA_CONTA = "CARTEIRA_CONTA"
+
 
 def _hash_out():
     return F.coalesce(F.col(LAKE_HASH), F.col(STATE_HASH))
@@ -348,9 +355,51 @@ ACCOUNT_LEGACY = EntitySpec(
 )
 
 
+# --- links between entities --------------------------------------------------------
+
+
+def link_spec(name: str, parts: tuple[KeyPart, ...]) -> EntitySpec:
+    """A link between entities: the lake holds one for every distinct combination of the key parts.
+
+    Nothing but the key is tracked, so an update means that the stored hash is
+    stale.  Key columns are named as in the state table and hold normalised codes.
+    """
+    columns = {part.state_inputs[0]: part.name for part in parts}
+
+    def value(part: str):
+        return lambda: F.coalesce(lake_key(part), state_key(part))
+
+    return EntitySpec(
+        name=name,
+        key=parts,
+        dedupe_order=(),
+        few_keys=True,
+        lake_hash=lambda: concat_fingerprint([lake_key(part.name) for part in parts]),
+        outputs=(("id", lambda: state("id")), *((column, value(part)) for column, part in columns.items()), ("hash", _hash_out)),
+        key_columns=tuple(columns),
+        state_columns=("id", *columns, "hash"),
+    )
+
+
+_PORTFOLIO_KEY = PORTFOLIO.key
+ROOT_PORTFOLIO_LINK = link_spec(CNPJ9_CARTEITA, (*ROOT.key, *_PORTFOLIO_KEY))
+ACCOUNT_CUSTOMER_LINK = link_spec(CONTA_CLIENTE, (*_ACCOUNT_KEY, *_ESTABLISHMENT_KEY))
+CUSTOMER_PORTFOLIO_LINK = link_spec(CLIENTE_CARTEIRA, (*_ESTABLISHMENT_KEY, *_PORTFOLIO_KEY))
+PORTFOLIO_ACCOUNT_LINK = link_spec(CARTEIRA_CONTA, (*_PORTFOLIO_KEY, *_ACCOUNT_KEY))
+
+LINK_SPECS = {
+    CNPJ9_CARTEITA: ROOT_PORTFOLIO_LINK,
+    CONTA_CLIENTE: ACCOUNT_CUSTOMER_LINK,
+    CLIENTE_CARTEIRA: CUSTOMER_PORTFOLIO_LINK,
+    CARTEIRA_CONTA: PORTFOLIO_ACCOUNT_LINK,
+}
+
+
 CURRENT_SPECS = {CNPJ9: ROOT, CNPJ14: ESTABLISHMENT, CARTEIRA: PORTFOLIO, CONTA: ACCOUNT}
 LEGACY_SPECS = {CNPJ9: ROOT_LEGACY, CNPJ14: ESTABLISHMENT_LEGACY, CARTEIRA: PORTFOLIO_LEGACY, CONTA: ACCOUNT_LEGACY}
 
+ALL_SPECS = CURRENT_SPECS | LINK_SPECS
+
 # State table of each entity, current and legacy.
 CURRENT_STATE_TABLES = {
     CNPJ9: "state_root",
@@ -364,3 +413,10 @@ LEGACY_STATE_TABLES = {
     CARTEIRA: "state_portfolio",
     CONTA: "state_account_legacy",
 }
+LINK_STATE_TABLES = {
+    CNPJ9_CARTEITA: "state_root_portfolio_link",
+    CONTA_CLIENTE: "state_account_customer_link",
+    CLIENTE_CARTEIRA: "state_customer_portfolio_link",
+    CARTEIRA_CONTA: "state_portfolio_account_link",
+}
+ALL_STATE_TABLES = CURRENT_STATE_TABLES | LINK_STATE_TABLES

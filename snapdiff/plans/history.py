@@ -19,7 +19,7 @@ from snapdiff.operators.compare import compare_consecutive
 from snapdiff.operators.dedupe import dedupe_by_key
 from snapdiff.operators.next_state import apply_labelled, labelled_alignment
 from snapdiff.operators.rules import CHANGES, DELETE, INSERT
-from snapdiff.operators.snapshot import SNAPSHOT_COLUMN, snapshot_dates
+from snapdiff.operators.snapshot import SNAPSHOT_COLUMN, SnapshotNotFound, snapshot_dates
 from snapdiff.operators.spec import STATUS
 from snapdiff.plans import entities as E
 from snapdiff.plans.sql import norm, order_by, sha
@@ -233,6 +233,8 @@ def delta_link(spark: SparkSession, tables_dir: str, link: str) -> DataFrame:
     """Changes of one link between the two latest lake snapshots."""
     lake = read_lake(spark, tables_dir)
     dates = snapshot_dates(lake)
+    if not dates:
+        raise SnapshotNotFound("the lake has no snapshot")
     if len(dates) < 2:
         old_date, new_date = None, dates[-1]
     else:

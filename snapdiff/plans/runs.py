@@ -32,8 +32,9 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapdiff.operators.counts import run_summary as summarise_counts
 from snapdiff.operators.counts import status_counts as count_statuses
@@ -57,6 +58,8 @@ from snapdiff.plans.deltas import (
     delta_establishment,
     entity_delta,
 )
+from snapdiff.plans.links import ACCOUNT_SIDES, LINK_SIDES, PORTFOLIO_SIDES, link_delta_sql
+from snapdiff.plans.sql import LATEST_LAKE
 from snapdiff.sources.sinks import delta_path, read_delta, write_delta, write_table
 from snapdiff.sources.tables import read_lake, read_table
 from snapdiff.sources.workspace import new_run_id, workspace_path
@@ -65,6 +68,7 @@ log = logging.getLogger(__name__)
 
 # Schema of the combined view of a run's deltas.
 COMBINED_COLUMNS = "entity string, key array<string>, status string, hash string"
+REJECTED = "R"
 
 
 class UnknownEntity(ValueError):
@@ -94,6 +98,7 @@ class RunReport:
     run_id: str
     root: str
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
+    schemas: dict[str, StructType] = field(default_factory=dict)
     completed: list[str] = field(default_factory=list)
 
     def summary_json(self) -> dict[str, str]:
@@ -112,6 +117,20 @@ def combined_view(delta: DataFrame, entity: str, spec: EntitySpec) -> DataFrame:
     return delta.select(F.lit(entity).alias("entity"), key.alias("key"), F.col(STATUS), hash_col.alias("hash"))
 
 
+def _spelled_key(spec: EntitySpec, side: str) -> Column:
+    """The key parts as one side spells them, in the order of the delta's key; NULL where a part is missing."""
+    inputs = [p.lake_inputs if side == "lake" else p.state_inputs for p in spec.key]
+    return F.array(*[F.concat(*[F.col(c).cast("string") for c in columns]) for columns in inputs])
+
+
+def rejected_view(rows: DataFrame, entity: str, spec: EntitySpec, side: str) -> DataFrame:
+    """Rows that could not be keyed, in the shape of ``combined_view`` with status R and their side."""
+    nothing = F.lit(None).cast("string")
+    return rows.select(
+        F.lit(entity).alias("entity"), _spelled_key(spec, side).alias("key"), F.lit(REJECTED).alias(STATUS), nothing.alias("hash"), F.lit(side).alias("side")
+    )
+
+
 def reconcile(
     spark: SparkSession,
     lake: DataFrame,
@@ -122,29 +141,36 @@ def reconcile(
     specs: Mapping[str, EntitySpec] = E.CURRENT_SPECS,
     share_snapshot: bool = True,
     snapshot_date: dt.date | None = None,
+    with_rejects: bool = False,
 ) -> tuple[DataFrame, RunReport]:
     """Run the job; return the combined view of the written deltas and the run report.
 
+    ``specs`` are the known entities in running order.  ``with_rejects`` adds
+    the rows that could not be keyed, with status R, and a column ``side``.
+
     ``share_snapshot=False`` lets each entity's plan scan its own columns
     instead of reading the snapshot once for all.
     ``snapshot_date`` selects a snapshot other than the latest (it must have rows).
     """
-    selected = parse_entity_list(entities, tuple(n for n in E.ENTITY_ORDER if n in specs))
+    selected = parse_entity_list(entities, tuple(specs))
     report = RunReport(run_id=run_id, root=root)
     if not selected:
         _write_summary(spark, report)
-        return spark.createDataFrame([], COMBINED_COLUMNS), report
+        return spark.createDataFrame([], COMBINED_COLUMNS + (", side string" if with_rejects else "")), report
     needed = list(dict.fromkeys(c for e in selected for c in specs[e].lake_columns))
     snapshot = select_lake_snapshot(lake, snapshot_date).select(*needed)
     if share_snapshot:
         snapshot = snapshot.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = _run_entities(spark, snapshot, load_state, selected, specs, report)
+        written, rejected = _run_entities(spark, snapshot, load_state, selected, specs, report)
     finally:
         if share_snapshot:
             snapshot.unpersist()
     _write_summary(spark, report)
-    return reduce(DataFrame.unionByName, written), report
+    changes = reduce(DataFrame.unionByName, written)
+    if with_rejects:
+        changes = reduce(DataFrame.unionByName, [changes.withColumn("side", F.lit(None).cast("string")), *rejected])
+    return changes, report
 
 
 def _run_entities(
@@ -154,8 +180,10 @@ def _run_entities(
     selected: Sequence[str],
     specs: Mapping[str, EntitySpec],
     report: RunReport,
-) -> list[DataFrame]:
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Views of the written deltas and of the written rejects."""
     written: list[DataFrame] = []
+    rejected: list[DataFrame] = []
     for entity in selected:
         spec = specs[entity]
         try:
@@ -163,16 +191,18 @@ def _run_entities(
             delta = diff(snapshot, state, spec)
             path = delta_path(report.root, report.run_id, entity)
             report.counts[entity] = write_delta(delta, path)
-            rejects = f"{report.root}/{report.run_id}/_rejects/{entity}"
-            write_table(lake_rejects(snapshot, spec), f"{rejects}/lake")
-            write_table(state_rejects(state, spec), f"{rejects}/state")
+            report.schemas[entity] = delta.schema
+            for side, rows in (("lake", lake_rejects(snapshot, spec)), ("state", state_rejects(state, spec))):
+                rejects = f"{report.root}/{report.run_id}/_rejects/{entity}/{side}"
+                write_table(rows, rejects)
+                rejected.append(rejected_view(spark.read.schema(rows.schema).parquet(rejects), entity, spec, side))
         except Exception as exc:
             log.error("entity %s failed, skipping the rest of run %s: %s", entity, report.run_id, exc)
             raise EntityFailed(entity, report, exc) from exc
         report.completed.append(entity)
         log.info("entity %s: %s", entity, report.counts[entity])
         written.append(combined_view(read_delta(spark, path, delta.schema), entity, spec))
-    return written
+    return written, rejected
 
 
 def _write_summary(spark: SparkSession, report: RunReport) -> None:
@@ -221,6 +251,25 @@ def reconcile_entities_legacy(spark: SparkSession, tables_dir: str, run_id: str
     return combined
 
 
+def sync_all_entities(spark: SparkSession, tables_dir: str, entities: str = ",".join(E.ALL_SPECS), run_id: str | None = None) -> DataFrame:
+    """One full run over entities and the links between them: all changes, and the rows that cannot be keyed.
+
+    Give the ``run_id`` of a run that was stopped to replace what it left.
+    """
+    parse_entity_list(entities, tuple(E.ALL_SPECS))  # validate before touching any data
+    combined, _ = reconcile(
+        spark,
+        read_lake(spark, tables_dir),
+        _state_loader(spark, tables_dir, E.ALL_STATE_TABLES),
+        entities,
+        workspace_path(spark, "full_runs"),
+        run_id or new_run_id("full"),
+        specs=E.ALL_SPECS,
+        with_rejects=True,
+    )
+    return combined.select("entity", STATUS, "side", "key", "hash")
+
+
 RECONCILE_ENTITIES_SQL = f"""
 SELECT 'CNPJ9' AS entity, [num_cpfcnpj] AS key, status, hash FROM ({DELTA_ROOT_SQL})
 UNION ALL SELECT 'CNPJ14', [num_cpfcnpj14], status, hash FROM ({DELTA_ESTABLISHMENT_SQL})
@@ -237,6 +286,35 @@ UNION ALL SELECT 'CONTA', [num_agencia, numeroconta], status, hash FROM ({DELTA_
 """
 
 
+_HEAD_OFFICE_SQL = "coalesce(contains(right(num_cpfcnpj14, 6), '0001'), false)"
+
+
+def _rejects_sql(entity: str, lake_parts: Sequence[str], state_parts: Sequence[str], where: str = "true") -> str:
+    """Rows of both sides with a NULL key part, or only those of the lake if the state has its own rule."""
+    missing = lambda parts: " OR ".join(f"{p} IS NULL" for p in parts)
+    state = f"""
+UNION ALL SELECT '{entity}', 'R', 'state', [{", ".join(state_parts)}], NULL FROM {E.ALL_STATE_TABLES[entity]} WHERE {missing(state_parts)}"""
+    return f"""
+UNION ALL SELECT '{entity}', 'R', 'lake', [{", ".join(lake_parts)}], NULL FROM ({LATEST_LAKE}) WHERE {where} AND ({missing(lake_parts)})
+""" + (state if entity != E.CNPJ9 else "")
+
+
+SYNC_ALL_ENTITIES_SQL = (
+    f"SELECT entity, status, NULL::VARCHAR AS side, key, hash FROM ({RECONCILE_ENTITIES_SQL})"
+    + "".join(
+        f" UNION ALL SELECT '{entity}', status, NULL, [{', '.join(sides)}], hash FROM ({link_delta_sql(entity)})"
+        for entity, sides in LINK_SIDES.items()
+    )
+    + _rejects_sql(E.CNPJ9, ["num_cpfcnpj"], ["numerocnpj9"], _HEAD_OFFICE_SQL)
+    + " UNION ALL SELECT 'CNPJ9', 'R', 'state', [numerocnpj9], NULL FROM state_root "
+    + "WHERE NOT coalesce(regexp_full_match(numerocnpj9, '[0-9]+'), false)"
+    + _rejects_sql(E.CNPJ14, ["num_cpfcnpj14"], ["cnpj"])
+    + _rejects_sql(E.CARTEIRA, list(PORTFOLIO_SIDES.values()), list(PORTFOLIO_SIDES))
+    + _rejects_sql(E.CONTA, list(ACCOUNT_SIDES.values()), list(ACCOUNT_SIDES))
+    + "".join(_rejects_sql(entity, list(sides.values()), list(sides)) for entity, sides in LINK_SIDES.items())
+)
+
+
 # --- counts and summary as queries ------------------------------------------------
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import tables_root
 from oracle import assert_same_bag
-from snapdiff.plans import catalog, crm, deltas, history, loading, quality, runs, states, steps, streams
+from snapdiff.plans import catalog, crm, deltas, history, links, loading, quality, runs, states, steps, streams
 
 PAIRS = {
     "project_rename": (steps.project_rename, steps.PROJECT_RENAME_SQL),
@@ -47,6 +47,8 @@ PAIRS = {
     "run_summary": (runs.run_summary, runs.RUN_SUMMARY_SQL),
     "reconcile_entities": (runs.reconcile_entities, runs.RECONCILE_ENTITIES_SQL),
     "reconcile_entities_legacy": (runs.reconcile_entities_legacy, runs.RECONCILE_ENTITIES_LEGACY_SQL),
+    "sync_all_entities": (runs.sync_all_entities, runs.SYNC_ALL_ENTITIES_SQL),
+    "next_state_links": (links.next_state_links, links.NEXT_STATE_LINKS_SQL),
     "write_delta": (runs.write_delta_roundtrip, runs.WRITE_DELTA_SQL),
     "select_snapshot": (runs.select_snapshot, runs.SELECT_SNAPSHOT_SQL),
     "snapshot_diff_establishment": (history.snapshot_diff_establishment, history.SNAPSHOT_DIFF_ESTABLISHMENT_SQL),
