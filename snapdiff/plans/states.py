@@ -8,6 +8,8 @@ yields no inserts, updates or deletes.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,46 +49,30 @@ def next_state_written(
     return spark.read.schema(result.schema).parquet(path)
 
 
-def next_state_root(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored roots after the root delta: updates take the lake's name, head office and hash."""
-    return next_state_written(
-        spark,
-        tables_dir,
-        E.ROOT,
-        "state_root",
-        updates={
-            "nome": _lake("des_nome_cliente_razao_social"),
-            "empresaprincipalid": _lake("id_chave_cliente"),
-            "hash": _lake_hash(),
-        },
-        inserts={
-            "numerocnpj9": _lake("num_cpfcnpj"),
-            "nome": _lake("des_nome_cliente_razao_social"),
-            "empresaprincipalid": _lake("id_chave_cliente"),
-            "hash": _lake_hash(),
-        },
-    )
+@dataclass(frozen=True)
+class Upkeep:
+    """How an entity's state table takes its changes: state column -> lake expression, for updated and for new rows."""
 
+    spec: EntitySpec
+    updates: dict[str, Expr]
+    inserts: dict[str, Expr]
 
-def next_state_establishment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored establishments after the establishment delta (an upsert with deletes)."""
-    return next_state_written(
-        spark,
-        tables_dir,
+
+_ROOT_VALUES = {
+    "nome": _lake("des_nome_cliente_razao_social"),
+    "empresaprincipalid": _lake("id_chave_cliente"),
+    "hash": _lake_hash(),
+}
+
+UPKEEP = {
+    E.CNPJ9: Upkeep(E.ROOT, updates=_ROOT_VALUES, inserts={"numerocnpj9": _lake("num_cpfcnpj")} | _ROOT_VALUES),
+    E.CNPJ14: Upkeep(
         E.ESTABLISHMENT,
-        "state_establishment",
         updates={"hash": _lake_hash()},
         inserts={"cnpj": _lake("num_cpfcnpj14"), "cnpj9": _lake("num_cpfcnpj"), "hash": _lake_hash()},
-    )
-
-
-def next_state_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The portfolio catalogue after new portfolios are added and vanished ones removed."""
-    return next_state_written(
-        spark,
-        tables_dir,
+    ),
+    E.CARTEIRA: Upkeep(
         E.PORTFOLIO,
-        "state_portfolio",
         updates={},
         inserts={
             "segmentonegocio": _lake("des_segmentacao"),
@@ -96,23 +82,43 @@ def next_state_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
             "regiao": _lake("cod_hierarquia_regiao"),
             "tipo": _lake("tipo_carteira"),
         },
-    )
-
-
-def next_state_account(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored accounts after the account changes, one lake row per account key."""
-    return next_state_written(
-        spark,
-        tables_dir,
+    ),
+    # one lake row per account key, so that shared accounts are stored once
+    E.CONTA: Upkeep(
         E.ACCOUNT_DEDUPED,
-        "state_account",
         updates={"hash": _lake_hash()},
         inserts={
             "agencia": _lake("num_agencia"),
             "numeroconta": lambda: account_number("num_conta", "num_conta_dac"),
             "hash": _lake_hash(),
         },
-    )
+    ),
+}
+
+
+def _entity_next_state(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
+    kept = UPKEEP[entity]
+    return next_state_written(spark, tables_dir, kept.spec, E.CURRENT_STATE_TABLES[entity], kept.updates, kept.inserts)
+
+
+def next_state_root(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored roots after the root delta: updates take the lake's name, head office and hash."""
+    return _entity_next_state(spark, tables_dir, E.CNPJ9)
+
+
+def next_state_establishment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored establishments after the establishment delta (an upsert with deletes)."""
+    return _entity_next_state(spark, tables_dir, E.CNPJ14)
+
+
+def next_state_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The portfolio catalogue after new portfolios are added and vanished ones removed."""
+    return _entity_next_state(spark, tables_dir, E.CARTEIRA)
+
+
+def next_state_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored accounts after the account changes, one lake row per account key."""
+    return _entity_next_state(spark, tables_dir, E.CONTA)
 
 
 # --- expected results as SQL ------------------------------------------------------------
