@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.codes import normalize_code
 from snapdiff.operators.snapshot import select_snapshot
 from snapdiff.plans.sql import norm
-from snapdiff.sources.crm import account_records, parse_timestamp, select_records, set_records, unique_records
+from snapdiff.sources.crm import account_records, answer_request, parse_timestamp, select_records, set_records, unique_records
+from snapdiff.sources.crm_filters import read_filter
 from snapdiff.sources.sinks import write_table
 from snapdiff.sources.tables import read_lake, read_table
 from snapdiff.sources.versioned import read_current, write_version
@@ -144,6 +148,48 @@ WHERE rec.statecode = 0
 """
 
 
+# Requests as users of the CRM write them: entity set, fields, filter text.
+REQUESTS = (
+    ("accounts", "name,accountnumber", "statecode eq 0 and contains(name,'LTDA')"),
+    ("accounts", "accountid", "not (statecode eq 0 or accountnumber eq null)"),
+    ("contacts", "fullname,emailaddress1", "telephone1 eq null or modifiedon ge 2024-01-01T00:00:00Z and statecode ne 0"),
+    ("systemusers", "fullname", "isdisabled eq false and fullname ne 'D''Avila'"),
+)
+
+
+def answer_crm_requests(spark: SparkSession, tables_dir: str, requests: Sequence[tuple[str, str, str]] = REQUESTS) -> DataFrame:
+    """``(request, values)``: the answers to numbered requests from the exported pages instead of the remote service."""
+    for _, _, filter_text in requests:
+        read_filter(filter_text)  # refuse malformed text before touching any data
+    pages = read_table(spark, tables_dir, PAGES_TABLE).unionByName(read_table(spark, tables_dir, SET_PAGES_TABLE))
+    answers = [spark.createDataFrame([], "request int, values array<string>")]
+    for number, (entity_set, fields, filter_text) in enumerate(requests, 1):
+        found = answer_request(pages, entity_set, fields.split(","), filter_text)
+        answers.append(found.select(F.lit(number).alias("request"), F.array(*[F.col(f"`{f}`") for f in found.columns]).alias("values")))
+    return reduce(DataFrame.unionByName, answers)
+
+
+ANSWER_CRM_REQUESTS_SQL = """
+WITH p AS (
+  SELECT entity_set, from_json(body, '{"value":["JSON"]}').value AS v
+  FROM (SELECT * FROM crm_pages UNION ALL SELECT * FROM crm_set_pages)
+  QUALIFY row_number() OVER (PARTITION BY entity_set, page_no ORDER BY fetched_at, page_id) = 1
+),
+r AS (SELECT entity_set, unnest(v) AS j FROM p),
+f AS (
+  SELECT entity_set, j ->> 'name' AS name, j ->> 'accountnumber' AS accountnumber, j ->> 'accountid' AS accountid,
+         j ->> 'statecode' AS statecode, j ->> 'fullname' AS fullname, j ->> 'emailaddress1' AS mail, j ->> 'telephone1' AS phone,
+         j ->> 'isdisabled' AS disabled, CAST(j ->> 'modifiedon' AS TIMESTAMPTZ) AS modified
+  FROM r
+)
+SELECT 1 AS request, [name, accountnumber] AS values FROM f WHERE entity_set = 'accounts' AND statecode = '0' AND contains(name, 'LTDA')
+UNION ALL SELECT 2, [accountid] FROM f WHERE entity_set = 'accounts' AND statecode IS DISTINCT FROM '0' AND accountnumber IS NOT NULL
+UNION ALL SELECT 3, [fullname, mail] FROM f WHERE entity_set = 'contacts'
+  AND (phone IS NULL OR (coalesce(modified >= TIMESTAMPTZ '2024-01-01 00:00:00+00', false) AND statecode IS DISTINCT FROM '0'))
+UNION ALL SELECT 4, [fullname] FROM f WHERE entity_set = 'systemusers' AND disabled = 'false' AND fullname IS DISTINCT FROM 'D''Avila'
+"""
+
+
 _RECORD_TYPE = (
     '{"value":[{"@odata.etag":"VARCHAR","accountid":"VARCHAR","name":"VARCHAR","accountnumber":"VARCHAR",'
     '"statecode":"INTEGER","statuscode":"INTEGER","modifiedon":"VARCHAR","address1_city":"VARCHAR"}]}'

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.sources.crm_filters import read_filter
+
 ETAG_FIELD = "@odata.etag"
 
 # Record fields as the CRM's accounts entity set returns them.
@@ -81,7 +83,13 @@ def unique_records(pages: DataFrame, entity_set: str = "accounts", fields: Seque
     Bodies are parsed before repeated pages are removed, so only the wanted
     fields are shuffled.
     """
-    records = F.from_json("body", page_schema(fields)).getField("value").alias("records")
+    return first_fetches(pages, entity_set, record_schema(fields))
+
+
+def first_fetches(pages: DataFrame, entity_set: str, record: T.StructType) -> DataFrame:
+    """As ``unique_records``, for the records of any entity set."""
+    page = T.StructType([T.StructField("value", T.ArrayType(record))])
+    records = F.from_json("body", page).getField("value").alias("records")
     fetched = pages.where(F.col("entity_set") == F.lit(entity_set)).select(
         "entity_set", "page_no", F.struct("fetched_at", "page_id", records).alias("page")
     )
@@ -135,6 +143,20 @@ def select_records(
     return records.select(*fields)
 
 
+def answer_request(pages: DataFrame, entity_set: str, fields: Sequence[str], filter_text: str | None = None) -> DataFrame:
+    """The named ``fields``, as text, of the records of ``entity_set`` for which ``filter_text`` is true.
+
+    The filter is written as for the CRM's own service, see
+    ``snapdiff.sources.crm_filters``; malformed text raises before any page is
+    read.  The parser extracts only the fields that are returned or compared.
+    """
+    condition, compared = read_filter(filter_text) if filter_text else (F.lit(True), [])
+    needed = list(dict.fromkeys([*fields, *compared]))
+    record = T.StructType([T.StructField(f, T.StringType()) for f in needed])
+    rows = first_fetches(pages, entity_set, record).where("r is not null").select(*[F.col(f"r.`{f}`").alias(f) for f in needed])
+    return rows.where(condition).select(*[F.col(f"`{f}`") for f in fields])
+
+
 def read_page_files(spark, path: str, entity_set: str = "accounts", page_number_pattern: str = r"(\d+)") -> DataFrame:
     """Exported result pages stored one JSON body per file, in the shape of the page table.
 

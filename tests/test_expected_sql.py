@@ -67,6 +67,7 @@ PAIRS = {
     "scan_paged_json_subset": (crm.scan_paged_json_subset, crm.SCAN_PAGED_JSON_SUBSET_SQL),
     "fetch_crm_accounts": (crm.fetch_crm_accounts, crm.FETCH_CRM_ACCOUNTS_SQL),
     "crm_accounts_latest": (crm.crm_accounts_latest, crm.CRM_ACCOUNTS_LATEST_SQL),
+    "answer_crm_requests": (crm.answer_crm_requests, crm.ANSWER_CRM_REQUESTS_SQL),
     "crm_establishment_drift": (crm.crm_establishment_drift, crm.CRM_ESTABLISHMENT_DRIFT_SQL),
     "stream_crm_pages": (streams.stream_crm_pages, crm.STREAM_CRM_PAGES_SQL),
     "stream_establishment_changes": (streams.stream_establishment_changes, history.STREAM_ESTABLISHMENT_CHANGES_SQL),
