@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapdiff.llm.samples import drawn_passages
 from snapdiff.llm.staging import CACHE_LIMIT, process_cache
 from snapdiff.llm.word_features import ALPHABET, letter_codes
 
 UNKNOWN = "und"
 TRAIN_DOCS = 250
-TRAIN_WORDS = 400
+TRAIN_CHARS = 2_600
 LEXICON = 4_000
 CHAIN = 64
 STEPS = 60
@@ -95,7 +96,7 @@ def train(texts: list[str], langs: list[str]) -> LanguageModel:
     rng = np.random.default_rng(5)
     passages: list[tuple[list[str], int]] = []
     for text, lang in zip(texts, langs, strict=True):
-        words = text.lower().split()[:TRAIN_WORDS]
+        words = text.lower().split()
         at = 0
         while at < len(words):
             size = int(rng.integers(4, 40))
@@ -146,13 +147,13 @@ def train(texts: list[str], langs: list[str]) -> LanguageModel:
 def train_on(docs: DataFrame, max_docs: int = TRAIN_DOCS) -> LanguageModel:
     """Fit on up to ``max_docs`` documents per language, drawn by a hash of their ids; ``docs`` has ``text`` and ``lang``.
 
-    Of each drawn document the first few hundred words are learned from.
+    Of each drawn document some hundred words from all over the text are learned from.
     """
     usable = docs.filter("lang is not null and text is not null")
     ids = usable.select("doc_id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")).alias("n"))
     drawn = F.broadcast(ids.filter(F.col("n") <= max_docs).select("doc_id").distinct())
-    start = F.substring("text", 1, TRAIN_WORDS * 16).alias("text")
-    rows = usable.join(drawn, "doc_id", "left_semi").orderBy("doc_id").select(start, "lang").collect()
+    chosen = usable.join(drawn, "doc_id", "left_semi").select("doc_id", drawn_passages(F.col("text"), TRAIN_CHARS).alias("text"), "lang")
+    rows = chosen.orderBy("doc_id").collect()
     return train([row.text for row in rows], [row.lang for row in rows])
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +25,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.llm.samples import drawn_passages
 from snapdiff.llm.staging import CACHE_LIMIT, process_cache
 from snapdiff.llm.word_features import ALPHABET, EDGE, letter_codes
 
 TRAIN_DOCS = 1_000
-TRAIN_CHARS = 20_000
+TRAIN_CHARS = 100_000
 LANDMARKS = 640
 DECAY = 0.6
 SPREAD = 5
 THRESHOLD = 0.7
 ROUNDS = 3
 HARD_WORDS = 3_000
-CLEARLY = 0.65
+CLEARLY = 0.8
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SPELT_OUT = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){3,}(?!\w)")
@@ -123,17 +124,13 @@ class ToxicWords:
         return np.add.reduceat(total, edges)[:-1] / word_norms(edges) + self.offset
 
     def evidence(self, texts: list[str | None], seen: dict[str, float]) -> np.ndarray:
-        """Per text the most toxic word, and the logarithm of how many words are clearly toxic."""
+        """Per text the logarithm of how many words are clearly toxic, and their share of all words."""
         found = [text_words(text or "") for text in texts]
         new = list(set().union(*found).difference(seen))
         if new:
             seen.update(zip(new, self.judge(new).tolist(), strict=True))
-        out = np.zeros((len(texts), 2))
-        for i, words in enumerate(found):
-            values = list(map(seen.__getitem__, words))
-            top = max(values, default=self.offset)
-            out[i] = top, np.log1p(sum(v > CLEARLY for v in values)) if top > CLEARLY else 0
-        return out
+        toxic = np.array([sum(seen[w] > CLEARLY for w in words) for words in found])
+        return np.column_stack([np.log1p(toxic), toxic / np.maximum([len(words) for words in found], 1)])
 
     def score(self, texts: list[str | None], seen: dict[str, float]) -> np.ndarray:
         """Probability that each text is toxic."""
@@ -144,9 +141,8 @@ class ToxicWords:
 HARMLESS = ToxicWords(np.zeros(ALPHABET**3), -1.0, (-4.0, 1.0, 0.0))
 
 
-def train(texts: list[str], toxic: list[int]) -> ToxicWords:
-    """Fit on labelled documents; without both labels every text is judged harmless."""
-    labels = np.array(toxic, bool)
+def learn_words(texts: list[str], labels: np.ndarray) -> ToxicWords:
+    """Weights that tell the words of toxic documents; without both labels, or telling words, all are harmless."""
     if labels.all() or not labels.any():
         return HARMLESS
     vocabulary: dict[str, int] = {}
@@ -194,27 +190,56 @@ def train(texts: list[str], toxic: list[int]) -> ToxicWords:
                     more.append(best)
         kept, times = np.unique([*more, *witnesses], return_counts=True)
         witnesses = kept[np.argsort(-times, kind="stable")][:1_500]
-    seen = dict(zip(words, judged.tolist(), strict=True))
-    evidence = np.concatenate([model.evidence(texts[at : at + 100], seen) for at in range(0, len(texts), 100)])
-    design = np.column_stack([np.ones(len(texts)), evidence])
-    scale = np.zeros(3)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ scale, -30, 30)))
-        hessian = (design * (p * (1 - p))[:, None]).T @ design + np.eye(3) * 0.002
-        scale = scale + np.linalg.solve(hessian, design.T @ (labels - p) - 0.002 * scale)
-    return ToxicWords(model.weights.astype(np.float32), model.offset, tuple(scale.tolist()))
+    return ToxicWords(model.weights.astype(np.float32), model.offset, HARMLESS.scale)
+
+
+def fit_scale(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    """Turns evidence into a probability; more evidence never lowers it, so weights below zero are left out."""
+    used = [0, 1, 2]
+    while True:
+        design, scale = np.column_stack([np.ones(len(evidence)), evidence])[:, used], np.zeros(len(used))
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(design @ scale, -30, 30)))
+            hessian = (design * (p * (1 - p))[:, None]).T @ design + np.eye(len(used)) * 0.002
+            scale = scale + np.linalg.solve(hessian, design.T @ (labels - p) - 0.002 * scale)
+        lowest = min(range(1, len(used)), key=lambda i: scale[i], default=0)
+        if not lowest or scale[lowest] >= 0:
+            return tuple(float(scale[used.index(i)]) if i in used else 0.0 for i in range(3))
+        del used[lowest]
+
+
+def train(texts: list[str], toxic: list[int]) -> ToxicWords:
+    """Fit on labelled documents; without both labels every text is judged harmless.
+
+    The probability's scale comes from a third of the documents, judged by the
+    words of the others: documents that chose the words would look too clear.
+    """
+    labels = np.array(toxic, bool)
+    model = learn_words(texts, labels)
+    if model is HARMLESS:
+        return model
+    rank = np.where(labels, np.cumsum(labels), np.cumsum(~labels))
+    aside = rank % 3 == 0
+    judge = learn_words([t for t, a in zip(texts, aside, strict=True) if not a], labels[~aside])
+    if judge is HARMLESS or not labels[aside].any():
+        judge, aside = model, np.ones(len(texts), bool)
+    apart, seen = [t for t, a in zip(texts, aside, strict=True) if a], {}
+    evidence = np.concatenate([judge.evidence(apart[at : at + 100], seen) for at in range(0, len(apart), 100)])
+    return replace(model, scale=fit_scale(evidence, labels[aside]))
 
 
 def train_on(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS, max_chars: int = TRAIN_CHARS) -> ToxicWords:
     """Fit on up to ``max_docs`` documents of each label, drawn by a hash of their ids.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``
-    (0 or 1; others are ignored).  Documents longer than ``max_chars`` are not
-    learned from.  The sample's size does not depend on the tables'.
+    (0 or 1; others are ignored).  Of documents longer than ``max_chars``,
+    sentences from all over the text are learned from.  The sample's size does
+    not depend on the tables'.
     """
     drawn = [labels.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs) for label in (0, 1)]
     sample = F.broadcast(drawn[0].unionByName(drawn[1]).dropDuplicates(["doc_id"]))  # at most 2 * max_docs ids
-    rows = docs.filter(F.length("text") <= max_chars).join(sample, "doc_id").orderBy("doc_id").select("text", "toxic").collect()
+    labelled = docs.filter("text is not null").join(sample, "doc_id").select("doc_id", drawn_passages(F.col("text"), max_chars).alias("text"), "toxic")
+    rows = labelled.orderBy("doc_id").collect()
     return train([row.text for row in rows], [row.toxic for row in rows])
 
 
