@@ -64,9 +64,9 @@ class PartValues(dict):
         word = part[1:] if part[:1] == " " else part
         end = self.marks.get(word[-1:], [])
         word = word[:-1] if end else word
-        if word.isalpha():
-            if self.lower:
-                word = word.lower() if word.isascii() else "".join(map(str.lower, normalize("NFC", word)))
+        if self.lower and word.isalpha():
+            word = word.lower() if word.isascii() else "".join(map(str.lower, normalize("NFC", word)))
+        if word.isalpha():  # lower case can bring marks that are no letters
             word = word if len(word) == len(part) or part[0] != " " else " " + word
             ids = [token.id for token in self.model.tokenize(spelled(word))] + end
         else:
