@@ -38,6 +38,13 @@ NAME = re.compile(r"[A-Za-z/_-]+|[A-Z0-9]+(?:_[A-Z0-9]+)+")
 SENSITIVE = re.compile(
     r"pass|pwd|secret|token|key|auth|bearer|credential|private|signature|session|cookie|jwt|login", re.IGNORECASE | re.ASCII
 )
+#: A sensitive word as a part of a longer name; in one case throughout, as random data hardly ever has it.
+NAME_PART = re.compile(
+    "(?:^|[^A-Za-z0-9+/])(?:{0}|{1}|{2})(?:$|[^A-Za-z0-9+/])".format(
+        *("|".join(map(case, SENSITIVE.pattern.split("|"))) for case in (str.lower, str.upper, str.title))
+    )
+)
+DATA_URI = ";base64,"
 CONTEXT = 48
 SURROUNDINGS = 256
 MIN_NOVELTY = 0.62
@@ -75,6 +82,20 @@ def novelty(candidate: str, before: str, after: str) -> float:
     return (len(compress(around + candidate.encode("utf-8", "replace"))) - len(compress(around))) / len(candidate)
 
 
+def is_sensitive(before: str, candidate: str, after: str) -> bool:
+    """Whether a sensitive word stands beside a candidate or is a part of its name.
+
+    Long data holds short words by chance, so in data, the candidate's or a
+    neighbour's, only whole parts of names count.
+    """
+    if before.endswith(DATA_URI):
+        return False
+    around = f"{before[-CONTEXT:]} {after[:CONTEXT]}"
+    if SENSITIVE.search(NOVEL.sub(lambda m: m[0] if NAME.fullmatch(m[0]) else " ", around)):
+        return True
+    return bool(NAME_PART.search(candidate) or NAME_PART.search(around))
+
+
 def secret_spans(text: str | None) -> list[Span]:
     """All secrets of a text in order; positions count code points, ``end`` is exclusive."""
     if not text:
@@ -98,7 +119,7 @@ def secret_spans(text: str | None) -> list[Span]:
             if any(a < end and start < b for a, b in known) or (text[end : end + 1] == "=" and NAME.fullmatch(m[0])):
                 continue
             before, after = text[max(0, start - SURROUNDINGS) : start], text[end : end + SURROUNDINGS]
-            if not SENSITIVE.search(before[-CONTEXT:] + m[0] + after[:CONTEXT]):
+            if not is_sensitive(before, m[0], after):
                 continue
             if novelty(m[0], before, after) >= MIN_NOVELTY:
                 found.append(Span(start, 3, end))
