@@ -45,10 +45,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints with their likeness to an edited copy, and for every fiftieth id how many documents are near."""
     docs = stage(fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents")), "fingerprints")
     asked = docs.filter("doc_id % 50 = 0")
-    near = fingerprints.near_fingerprints(asked, docs)
-    sizes = docs.groupBy("fingerprint").agg(F.count("*").alias("documents"))
-    counts = near.join(sizes, "fingerprint").groupBy(F.col("query").alias("fingerprint")).agg(F.sum("documents").alias("found"))
-    counted = asked.select("doc_id", "fingerprint").join(counts, "fingerprint").select("doc_id", (F.col("found") - 1).alias("n_near"))
+    near = fingerprints.count_near(asked, docs)
+    counted = asked.select("doc_id", "fingerprint").join(near, "fingerprint").select("doc_id", (F.col("n_near") - 1).alias("n_near"))
     return docs.join(counted.dropDuplicates(["doc_id"]), "doc_id", "left")
 
 

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up rows, against brute force, exact round trips and planted cases."""
 
+import base64
 import re
 import textwrap
 from collections import defaultdict
@@ -15,6 +16,7 @@ from snapdiff.llm import (
     mixing,
     near_copies,
     packing,
+    samples,
     secret_scan,
     token_counts,
     tokens,
@@ -168,7 +170,7 @@ def test_edited_documents_stay_near(docs, nothing):
     assert fingerprints.compare_with_edits(nothing).count() == 0
 
 
-def test_fingerprint_search_is_exact(spark):
+def test_fingerprint_search_is_exact(spark, monkeypatch):
     rng = np.random.default_rng(2)
     base = rng.integers(0, 256, (5, 32), np.uint8)
     prints = [base[i % 5].copy() for i in range(60)]
@@ -176,10 +178,34 @@ def test_fingerprint_search_is_exact(spark):
         for bit in rng.choice(256, i % 16, replace=False):
             p[bit // 8] ^= 1 << (bit % 8)
     text = [p.tobytes().hex() for p in prints]
-    table = spark.createDataFrame([(t,) for t in text], "fingerprint string")
-    got = {(r.query, r.fingerprint) for r in fingerprints.near_fingerprints(table, table).collect()}
-    want = {(a, b) for a, p in zip(text, prints, strict=True) for b, q in zip(text, prints, strict=True) if np.bitwise_count(p ^ q).sum() <= fingerprints.RADIUS}
-    assert got == want
+    table = spark.createDataFrame([(t,) for t in text] + [(text[0],)] * 5 + [(None,)], "fingerprint string")
+    rows = [*prints, *[prints[0]] * 5]
+    for tile, radius in ((4_096, fingerprints.RADIUS), (7, fingerprints.RADIUS), (7, 3)):
+        monkeypatch.setattr(fingerprints, "TILE", tile)
+        got = {r.fingerprint: r.n_near for r in fingerprints.count_near(table, table, radius).collect()}
+        assert got == {t: sum(np.bitwise_count(p ^ q).sum() <= radius for q in rows) for t, p in zip(text, prints, strict=True)}
+    assert fingerprints.count_near(table, table.limit(0)).agg({"n_near": "max"}).first()[0] == 0
+
+
+def test_every_search_plan_counts_each_match_once():
+    rng = np.random.default_rng(12)
+    centre = rng.integers(0, 256, 32, np.uint8)
+    found = np.tile(centre, (300, 1))
+    for i, p in enumerate(found):
+        for bit in rng.choice(256, i % 60, replace=False):
+            p[bit // 8] ^= 1 << (7 - bit % 8)
+    near = sum(np.bitwise_count(found ^ centre).sum(axis=1) <= 35)
+    plans = {fingerprints.search_plan(10**n // 50, 10**n, 35) for n in range(2, 13)}
+    assert len(plans) > 1
+    for count, flips in plans:
+        borders = [i * 256 // count for i in range(count + 1)]
+        keys = fingerprints.block_keys(np.vstack([centre, found]), borders)
+        total = 0
+        for table in range(count):
+            meet = np.bitwise_count(keys[1:, table] ^ keys[0, table]) <= flips
+            if meet.any():
+                total += fingerprints.count_tile(centre[None], found[meet], np.ones(meet.sum(), np.int64), table, borders, flips, 35)[0]
+        assert total == near
 
 
 def test_fingerprint_search_reaches_near_copies(spark):
@@ -191,10 +217,10 @@ def test_fingerprint_search_reaches_near_copies(spark):
     assert (distances[:12, :12] > 11).any()
     table = spark.createDataFrame([(p.tobytes().hex(),) for p in prints], "fingerprint string")
     for radius in (3, 20, 35, 36):
-        found = fingerprints.near_fingerprints(table, table, radius).count()
+        found = fingerprints.count_near(table, table, radius).agg({"n_near": "sum"}).first()[0]
         assert found == (distances <= radius).sum()
     # the default radius finds nine of ten copies at least, and nothing else
-    assert 0.9 * 12 * 12 <= fingerprints.near_fingerprints(table, table).count() - 20 <= 12 * 12
+    assert 0.9 * 12 * 12 <= fingerprints.count_near(table, table).agg({"n_near": "sum"}).first()[0] - 20 <= 12 * 12
 
 
 def test_embeddings_match_brute_force(spark):
@@ -293,6 +319,42 @@ def test_toxic_words_are_learned_with_gaps():
     assert (toxicity.train(["a b"], [0]).score(["a b"], {}) < 0.7).all()
 
 
+def test_more_toxic_words_never_lower_a_score():
+    rng = np.random.default_rng(9)
+    labels = np.arange(90) % 3 == 0
+    evidence = np.column_stack([labels * rng.random(90), rng.random(90) - labels])  # the second column speaks for the other side
+    scale = toxicity.fit_scale(evidence, labels)
+    assert scale[1] > 0 and scale[2] == 0
+
+
+def test_extracts_come_from_the_whole_text():
+    text = "".join(f"Sentence number {i} is here. " for i in range(2_000))
+    drawn = samples.draw_passages(text, 5_000)
+    numbers = [int(n) for n in re.findall(r"number (\d+) is here", drawn)]
+    assert 4_000 < len(drawn) <= 5_000 and numbers == sorted(numbers) and min(numbers) < 200 and max(numbers) > 1_800
+    assert samples.draw_passages("short", 5) == "short"
+    assert 0 < len(samples.draw_passages("x" * 10_000, 5_000)) <= 5_000
+
+
+def test_parts_have_the_tokenizers_ids():
+    rng = np.random.default_rng(10)
+    letters = list("abzAZ019 .,'\n-_é") + ["İ", "ı", "ß", "Σ", "ς", "ǅ", "\u0307", "ﬁ", "漢", "ك", "Å", "\xa0", "\u200d", "😀"]
+    texts = ["İstanbul", "Σίσυφος İİ, x.", *("".join(rng.choice(letters, rng.integers(1, 12))) for _ in range(3_000))]
+    for name, cut, lower in ((packing.TOKENIZER, packing.lines_and_words, True), (token_counts.TOKENIZER, token_counts.words_with_space, False)):
+        encoder = tokens.PartEncoder(tokens.tokenizer_text(name), cut, packing.id_bytes, lower=lower)
+        whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        wrong = [t for t, w in zip(texts, whole, strict=True) if b"".join(encoder.parts(t)) != packing.id_bytes(w.ids)]
+        assert not wrong, (name, wrong[:5])
+
+
+def test_long_data_is_no_secret():
+    rng = np.random.default_rng(11)
+    for _ in range(6):
+        data = base64.b64encode(rng.bytes(40_000)).decode()
+        for text in (f'<img src="data:image/png;base64,{data}">', "\n".join(["a picture:", *textwrap.wrap(data, 76)])):
+            assert not [s for s in secret_scan.secret_spans(text) if s.kind == 3]
+
+
 def test_languages_by_word():
     # two invented languages
     rng = np.random.default_rng(6)
