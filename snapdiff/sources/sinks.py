@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from snapdiff.operators.rules import CHANGES, UNCHANGED
 from snapdiff.operators.spec import STATUS
 from snapdiff.sources.lake_tables import LAKE_TEXT_OPTIONS, LINE_BREAKS
+from snapdiff.sources.workspace import new_run_id, workspace_path
 
 PARQUET = "parquet"
 
@@ -68,3 +69,14 @@ def read_delta(spark: SparkSession, path: str, schema: StructType, fmt: str = PA
 def write_table(df: DataFrame, path: str) -> None:
     """Write a whole table to a folder of its own (next states, summaries)."""
     df.write.mode("overwrite").parquet(path)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared workspace and read it back.
+
+    The written copy replaces the lineage, so later steps neither repeat the work
+    nor depend on any executor staying alive.
+    """
+    path = workspace_path(df.sparkSession, "steps", new_run_id(name))
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import tables_root
 from oracle import assert_same_bag
-from snapdiff.plans import catalog, crm, deltas, history, links, loading, quality, runs, states, steps, streams
+from snapdiff.plans import catalog, crm, customers, deltas, history, links, loading, quality, runs, states, steps, streams, summaries
 
 PAIRS = {
     "project_rename": (steps.project_rename, steps.PROJECT_RENAME_SQL),
@@ -67,6 +67,8 @@ PAIRS = {
     "scan_paged_json_subset": (crm.scan_paged_json_subset, crm.SCAN_PAGED_JSON_SUBSET_SQL),
     "fetch_crm_accounts": (crm.fetch_crm_accounts, crm.FETCH_CRM_ACCOUNTS_SQL),
     "crm_accounts_latest": (crm.crm_accounts_latest, crm.CRM_ACCOUNTS_LATEST_SQL),
+    "portfolio_moves": (customers.portfolio_moves, customers.PORTFOLIO_MOVES_SQL),
+    "establishment_master": (summaries.establishment_master, summaries.ESTABLISHMENT_MASTER_SQL),
     "answer_crm_requests": (crm.answer_crm_requests, crm.ANSWER_CRM_REQUESTS_SQL),
     "crm_establishment_drift": (crm.crm_establishment_drift, crm.CRM_ESTABLISHMENT_DRIFT_SQL),
     "stream_crm_pages": (streams.stream_crm_pages, crm.STREAM_CRM_PAGES_SQL),
