@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapdiff.operators.diff import diff
-from snapdiff.operators.rules import StatusRule, by_presence
+from snapdiff.operators.rules import StatusRule
 from snapdiff.operators.snapshot import select_snapshot
 from snapdiff.operators.spec import EntitySpec
 from snapdiff.plans import entities as E
 from snapdiff.plans.sql import LATEST_LAKE, norm, norm_strict, order_by, sha
+from snapdiff.sources.bucketed import read_buckets, store_in_buckets
 from snapdiff.sources.tables import read_lake, read_table
+from snapdiff.sources.workspace import new_run_id
 
 
 def entity_delta(
@@ -62,6 +65,14 @@ def delta_establishment_with_unchanged(spark: SparkSession, tables_dir: str) ->
     return entity_delta(spark, tables_dir, E.ESTABLISHMENT, "state_establishment", include_unchanged=True)
 
 
+def delta_establishment_bucketed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The establishment delta against a state stored in buckets, which stays where it lies."""
+    name = f"{new_run_id('held').replace('-', '_')}.state_establishment"
+    store_in_buckets(read_table(spark, tables_dir, "state_establishment"), E.ESTABLISHMENT, name)
+    state, spec = read_buckets(spark, name, E.ESTABLISHMENT)
+    return diff(select_snapshot(read_lake(spark, tables_dir)), state, spec)
+
+
 def delta_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portfolios that appeared (I) or vanished (D), with their type."""
     return entity_delta(spark, tables_dir, E.PORTFOLIO, "state_portfolio")
@@ -78,8 +89,12 @@ def delta_account_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delta_account_presence_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Account diff under a caller-supplied rule: only inserts and deletes, whatever the hashes."""
-    return entity_delta(spark, tables_dir, E.ACCOUNT, "state_account", rule=by_presence)
+    """Account diff under a rule of the caller's own: only accounts that one side lacks, whatever the hashes."""
+
+    def one_side_lacks_it(in_lake: Column, in_state: Column, lake_hash: Column, state_hash: Column) -> Column:
+        return F.when(in_lake != in_state, F.when(in_lake, "I").otherwise("D"))
+
+    return entity_delta(spark, tables_dir, E.ACCOUNT, "state_account", rule=one_side_lacks_it)
 
 
 def delta_root_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import lake, rows, sha, table
 from snapdiff.functions.codes import normalize_code
+from snapdiff.operators.counts import run_summary, status_counts
 from snapdiff.operators.diff import diff
 from snapdiff.operators.rules import by_hash, by_key, by_presence
 from snapdiff.operators.snapshot import SnapshotNotFound, select_snapshot
@@ -105,28 +106,62 @@ def _portfolio_state(spark, seg, code, platform, manager):
 
 
 def test_portfolio_cases(spark):
-    # Equal keys: nothing with the default normalisation ...
-    assert diff(_portfolio_lake(spark, "A", "B", "C", "D"), _portfolio_state(spark, "A", "B", "C", "D"), E.PORTFOLIO).count() == 0
-    # ... and one insert when text codes are voided by strict normalisation.
-    strict_platform = KeyPart("plataforma", lake=lambda: normalize_code("cod_hierarquia_plataforma"), state=lambda: normalize_code("plataforma", strict=True))
-    strict = replace(E.PORTFOLIO, key=(E.PORTFOLIO.key[0], E.PORTFOLIO.key[1], strict_platform, E.PORTFOLIO.key[3]))
-    assert rows(diff(_portfolio_lake(spark, "A", "B", "C", "D"), _portfolio_state(spark, "A", "B", "C", "D"), strict), "status") == [("I",)]
-    # Delete and insert of disjoint keys; type CO with platform and manager.
-    out = diff(_portfolio_lake(spark, "A", "B", "C", "D"), _portfolio_state(spark, "X", "Y", "004", "W"), E.PORTFOLIO)
-    assert rows(out) == sorted(
-        [(None, "A", "B", "C", "D", "R", "CO", "I"), (7, "X", "Y", "4", "W", "RS", "CO", "D")], key=repr
-    )
-    # Zero padding on either side does not make a change.
-    assert diff(_portfolio_lake(spark, "Agro", "G", "00731", "5"), _portfolio_state(spark, "Agro", "G", "731", "005"), E.PORTFOLIO).count() == 0
+    # Made-up books: a rural one as stored, one whose platform is named in words, and two that have nothing in common.
+    rural = ("Agro", "G", "00731", "5")
+    assert diff(_portfolio_lake(spark, *rural), _portfolio_state(spark, "Agro", "G", "731", "005"), E.PORTFOLIO).count() == 0
+    worded = ("Porto", "M", "cais 4", "61")
+    assert diff(_portfolio_lake(spark, *worded), _portfolio_state(spark, *worded), E.PORTFOLIO).count() == 0
+    # Where only numbers may name a platform, the stored book has no key, so the lake's looks new.
+    numbered = KeyPart("plataforma", lake=lambda: normalize_code("cod_hierarquia_plataforma"), state=lambda: normalize_code("plataforma", strict=True))
+    strict = replace(E.PORTFOLIO, key=(E.PORTFOLIO.key[0], E.PORTFOLIO.key[1], numbered, E.PORTFOLIO.key[3]))
+    assert rows(diff(_portfolio_lake(spark, *worded), _portfolio_state(spark, *worded), strict), "plataforma", "status") == [("cais 4", "I")]
+    out = diff(_portfolio_lake(spark, *worded), _portfolio_state(spark, *rural), E.PORTFOLIO)
+    assert rows(out) == sorted([(None, *worded, "R", "CO", "I"), (7, "Agro", "G", "731", "5", "RS", "CO", "D")], key=repr)
 
 
 def test_portfolio_attribute_change_is_invisible(spark):
-    lk = _portfolio_lake(spark, "A", "B", "700", "12")
-    st = table(spark, STATE_PORTFOLIO, [(1, "A", "B", "0700", "12", "OTHER REGION", "SD", None, None, None)], {"id": "bigint"})
+    lk = _portfolio_lake(spark, "Serra", "W", "700", "12")
+    st = table(spark, STATE_PORTFOLIO, [(1, "Serra", "W", "0700", "12", "OTHER REGION", "SD", None, None, None)], {"id": "bigint"})
     assert diff(lk, st, E.PORTFOLIO).count() == 0
 
 
-def _account_lake(spark, keys, seg="1", name="seg1", cust="A", manager="101"):
+def test_older_rules_by_hand(spark):
+    # Made-up rows.  The older version goes by the hashes alone and tracks other columns.
+    shop = dict(num_cpfcnpj="62", num_cpfcnpj14="62000144", id_chave_cliente="k-tea", des_nome_cliente_razao_social="Casa do Chá", des_cpfcnpj14_status="REGULAR")
+    stored = lambda record, cnpj, digest: (record, cnpj, "62", "parent", digest, None, None)
+    state = table(spark, STATE_EST, [stored("moved", "62000144", sha("k-old", "Casa do Chá", "REGULAR")), stored("gone", "62000225", "x"), stored("bare", "62000306", None)])
+    out = diff(lake(spark, [shop]), state, E.ESTABLISHMENT_LEGACY)
+    assert rows(out) == sorted(
+        [
+            ("k-tea", "62000144", "parent", "62", "Casa do Chá", "REGULAR", sha("k-tea", "Casa do Chá", "REGULAR"), "U"),
+            ("gone", "62000225", "parent", "62", None, None, "x", "D"),
+            ("bare", "62000306", "parent", "62", None, None, None, "I"),  # no stored hash counts as new
+        ],
+        key=repr,
+    )
+
+    book = lambda digest: table(spark, STATE_PORTFOLIO, [(3, "Serra", "W", "0700", "12", "S", "CO", digest, None, None)], {"id": "bigint"})
+    lk = _portfolio_lake(spark, "Serra", "W", "700", "12")
+    assert diff(lk, book(sha("W", "700", "12")), E.PORTFOLIO_LEGACY).count() == 0
+    assert rows(diff(lk, book("stale"), E.PORTFOLIO_LEGACY)) == [(3, "Serra", "W", "700", "12", "R", sha("W", "700", "12"), "U")]
+
+    account = dict(num_agencia="9", num_conta="44", num_conta_dac="0", des_segmentacao="Serra", des_conta_status="ATIVA")
+    held = table(spark, STATE_ACCOUNT, [("a", "0009", "0440", sha("Serra", "ENCERRADA"), None, None), ("b", "9", "550", "y", None, None)])
+    assert rows(diff(lake(spark, [account, account]), held, E.ACCOUNT_LEGACY)) == sorted(
+        [("a", "Serra", "9", "440", "ATIVA", sha("Serra", "ATIVA"), "U")] * 2 + [("b", None, "9", "550", None, "y", "D")], key=repr
+    )
+
+
+def test_counts_and_summary_by_hand(spark):
+    # Made-up deltas: two entities with changes, one without.
+    labelled = lambda *statuses: spark.createDataFrame([(s,) for s in statuses], "status string")
+    counts = status_counts({"CONTA": labelled("U", "I", "U", "N"), "CNPJ9": labelled("D"), "CNPJ14": labelled()})
+    assert rows(counts, "entity", "status", "n") == [("CNPJ9", "D", 1), ("CONTA", "I", 1), ("CONTA", "N", 1), ("CONTA", "U", 2)]
+    summary = {r.entity: (r.counts, r.summary_json) for r in run_summary(counts).collect()}
+    assert summary == {"CNPJ9": ({"D": 1}, '{"D":1}'), "CONTA": ({"I": 1, "U": 2}, '{"I":1,"U":2}')}
+
+
+def _account_lake(spark, keys, seg="V", name="Varejo", cust="k-mill", manager="GC-31"):
     # Made-up accounts, one lake row per (branch, number, check digit).
     return lake(
         spark,
@@ -146,10 +181,11 @@ def test_account_scenarios(spark):
     assert rows(diff(lk, state, E.ACCOUNT), "agencia", "numeroconta", "status") == expected
 
 
-def test_account_rows_multiply_and_unchanged_rows(spark):
-    lk = _account_lake(spark, [("101", "202", "9"), ("0101", "202", "9")])
-    h = sha("1", "seg1", "A", "101")
-    state = table(spark, STATE_ACCOUNT, [(f"a{i}", "101", "2029", h, None, None) for i in range(3)])
+def test_every_lake_row_of_an_account_meets_every_stored_record(spark):
+    # A made-up account that the lake spells in two ways and the state holds three times.
+    lk = _account_lake(spark, [("77", "6150", "3"), ("0077", "6150", "3")])
+    same = sha("V", "Varejo", "k-mill", "GC-31")
+    state = table(spark, STATE_ACCOUNT, [(f"copy{i}", "77", "61503", same, None, None) for i in range(3)])
     assert diff(lk, state, E.ACCOUNT).count() == 0
     assert rows(diff(lk, state, E.ACCOUNT, include_unchanged=True), "status") == [("N",)] * 6
     assert diff(lk, state, E.ACCOUNT_DEDUPED, include_unchanged=True).count() == 3
