@@ -86,10 +86,10 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     out = np.zeros((len(words), len(landmarks)), np.float32)
     for start in range(0, len(words), 250):
         word, triple, weight = triples(words[start : start + 250])
-        order = np.argsort(word, kind="stable")
-        present, first = np.unique(word[order], return_index=True)
-        if len(present):
-            out[start + present] = np.add.reduceat(table[triple[order]] * weight[order, None].astype(np.float32), first, axis=0)
+        if len(word):
+            used, place = np.unique(triple, return_inverse=True)
+            own = np.bincount(word * len(used) + place, weight, (word.max() + 1) * len(used)).reshape(-1, len(used))
+            out[start : start + len(own)] = own.astype(np.float32) @ table[used]
     return out
 
 
