@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.llm.samples import drawn_passages
-from snapdiff.llm.staging import CACHE_LIMIT, process_cache
+from snapdiff.llm.staging import CACHE_LIMIT, LONGEST_CACHED, process_cache
 from snapdiff.llm.word_features import ALPHABET, letter_codes
 
 UNKNOWN = "und"
@@ -30,6 +30,7 @@ LEXICON = 4_000
 CHAIN = 64
 STEPS = 60
 TEXTS_AT_ONCE = 128
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 
 
 @dataclass(frozen=True)
@@ -157,17 +158,36 @@ def train_on(docs: DataFrame, max_docs: int = TRAIN_DOCS) -> LanguageModel:
     return train([row.text for row in rows], [row.lang for row in rows])
 
 
-def judge_texts(model: LanguageModel, texts: list[str | None], seen: dict[str, int], table: list[np.ndarray]) -> tuple[list[str], np.ndarray]:
-    """Language and certainty of each text; ``seen`` and ``table`` remember the factors of words."""
+def language_spans(labels: np.ndarray, sizes: np.ndarray, languages: tuple[str, ...]) -> pa.Array:
+    """Runs of words with the same label in each text; ``sizes`` has the number of labelled words of each."""
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    first = np.zeros(len(labels) + 1, bool)
+    first[begins] = first[-1] = True
+    first[1:-1] |= labels[1:] != labels[:-1]
+    at = np.flatnonzero(first)
+    offsets = np.searchsorted(at, np.append(begins, len(labels)))
+    base = np.repeat(begins, np.diff(offsets))
+    start, end = at[:-1] - base, at[1:] - base
+    fields = [pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(languages).take(pa.array(labels[at[:-1]]))]
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.StructArray.from_arrays(fields, fields=list(SPANS.value_type)))
+
+
+def judge_texts(
+    model: LanguageModel, texts: list[str | None], seen: dict[str, int], table: list[np.ndarray]
+) -> tuple[list[str], np.ndarray, pa.Array]:
+    """Language, certainty and language spans of each text; ``seen`` and ``table`` remember the factors of words."""
     words = [(text or "").lower().split() for text in texts]
     new = list(set().union(*words).difference(seen))
     if new:
-        seen.update(zip(new, range(len(seen), len(seen) + len(new)), strict=True))
+        known = len(table[0]) if table else 0
+        seen.update(zip(new, range(known, known + len(new)), strict=True))
         grown = np.concatenate([*table, model.emissions(new)])
         table[:] = [grown]
     sizes = np.array([len(w) for w in words])
     ids = np.fromiter((i for doc in words for i in map(seen.__getitem__, doc)), np.int64, int(sizes.sum()))
     total = np.zeros((len(texts), len(model.languages)))
+    labels = np.zeros(0, np.int64)
     if len(ids):
         # chains of bounded length: long texts are several, and a chain may end early
         pieces = -(-sizes // CHAIN)
@@ -180,16 +200,25 @@ def judge_texts(model: LanguageModel, texts: list[str | None], seen: dict[str, i
         factors = np.where(real[:, :, None], table[0][ids[np.minimum(start + at, len(ids) - 1)]], np.float32(1))
         probabilities, _ = forward_backward(factors, model.transitions)
         np.add.at(total, owner, (probabilities * real[:, :, None]).sum(axis=0))
+        labels = probabilities.argmax(axis=2).T[real.T]
+    for word in new:
+        if len(word) > LONGEST_CACHED:
+            del seen[word]
     share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
-    letters = [any(map(str.isalpha, text or "")) for text in texts]
+    letters = np.array([any(map(str.isalpha, text or "")) for text in texts], bool)
     best = share.argmax(axis=1)
-    return [model.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters, strict=True)], np.where(letters, np.clip(share.max(axis=1), 0, 1), 0.0)
+    langs = [model.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters, strict=True)]
+    spans = language_spans(labels[np.repeat(letters, sizes)], np.where(letters, sizes, 0), model.languages)
+    return langs, np.where(letters, np.clip(share.max(axis=1), 0, 1), 0.0), spans
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row, from the text alone.
+    """``(doc_id, lang_pred, score, spans)`` for every row, from the text alone.
 
-    NULL texts and texts without a letter are ``und`` with score 0.
+    ``spans`` tells which language is spoken where: runs of words (counted from
+    0, end exclusive), which cover the text.  ``lang_pred`` is the language that
+    most words speak.  NULL texts and texts without a letter are ``und`` with
+    score 0 and no spans.
     """
     key = hash(model.grams.tobytes())
 
@@ -198,11 +227,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                if len(cache["seen"]) > CACHE_LIMIT:
+                if cache["table"] and len(cache["table"][0]) > CACHE_LIMIT:
                     cache["seen"].clear()
                     cache["table"].clear()
-                langs, scores = judge_texts(model, part.column(1).to_pylist(), cache["seen"], cache["table"])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+                langs, scores, spans = judge_texts(model, part.column(1).to_pylist(), cache["seen"], cache["table"])
+                columns = [part.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), spans]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "spans"])
 
     rows = docs.select(F.col(id_column).alias("doc_id"), "text")
-    return rows.mapInArrow(judge, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    return rows.mapInArrow(judge, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")

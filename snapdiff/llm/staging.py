@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from snapdiff.sources.workspace import new_run_id, workspace_path
 
-#: Entries after which a cache starts anew, to bound a worker's memory.
+#: Entries after which a cache starts anew, and the longest string it keeps: together they bound a worker's memory.
 CACHE_LIMIT = 800_000
+LONGEST_CACHED = 64
 _caches: dict[Hashable, dict] = {}
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.llm.staging import LONGEST_CACHED
 from snapdiff.llm.tokens import PartEncoder, tokenizer_text
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -39,6 +40,7 @@ def frequent_parts(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, size: int =
     """The most frequent parts of a random sample of about ``sample_docs`` texts.
 
     The sample only decides what is looked up fast, never what is counted.
+    Long parts are left out, so the table's size in bytes has a limit too.
     """
     fraction = min(1.0, sample_docs / max(1, docs.count()))
 
@@ -46,7 +48,7 @@ def frequent_parts(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, size: int =
         parts: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                parts.update(words_with_space(text.as_py() or ""))
+                parts.update(part for part in words_with_space(text.as_py() or "") if len(part) <= LONGEST_CACHED)
         yield pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], ["part", "n"])
 
     counted = docs.select("text").sample(fraction, seed=1).mapInArrow(tally, "part string, n long")

@@ -14,7 +14,7 @@ from pathlib import Path
 from typing import Any
 from unicodedata import normalize
 
-from snapdiff.llm.staging import CACHE_LIMIT, process_cache
+from snapdiff.llm.staging import CACHE_LIMIT, LONGEST_CACHED, process_cache
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -71,7 +71,9 @@ class PartValues(dict):
             ids = [token.id for token in self.model.tokenize(spelled(word))] + end
         else:
             ids = self.ids(part)
-        self[part] = value = self.value(ids)
+        value = self.value(ids)
+        if len(part) <= LONGEST_CACHED:
+            self[part] = value
         return value
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapdiff.llm.samples import drawn_passages
-from snapdiff.llm.staging import CACHE_LIMIT, process_cache
+from snapdiff.llm.staging import CACHE_LIMIT, LONGEST_CACHED, process_cache
 from snapdiff.llm.word_features import ALPHABET, EDGE, letter_codes
 
 TRAIN_DOCS = 1_000
@@ -130,6 +130,9 @@ class ToxicWords:
         if new:
             seen.update(zip(new, self.judge(new).tolist(), strict=True))
         toxic = np.array([sum(seen[w] > CLEARLY for w in words) for words in found])
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del seen[word]
         return np.column_stack([np.log1p(toxic), toxic / np.maximum([len(words) for words in found], 1)])
 
     def score(self, texts: list[str | None], seen: dict[str, float]) -> np.ndarray:

@@ -4,9 +4,11 @@ import base64
 import re
 import textwrap
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from snapdiff.llm import (
     embedding_dedup,
@@ -18,6 +20,7 @@ from snapdiff.llm import (
     packing,
     samples,
     secret_scan,
+    staging,
     token_counts,
     tokens,
     toxicity,
@@ -362,6 +365,50 @@ def test_languages_by_word():
     first, second = ["ka", "ro", "ti"], ["esch", "ung", "bel"]
     texts = [make(first if i % 2 else second) for i in range(60)]
     model = languages.train(texts, ["xa" if i % 2 else "xb" for i in range(60)])
-    found, score = languages.judge_texts(model, [make(first), make(second), None, "12 !", make(first) + " " + make(second)[:40]], {}, [])
+    mixed = make(first) + " " + " ".join(make(second).split()[:20])
+    found, score, spans = languages.judge_texts(model, [make(first), make(second), None, "12 !", mixed], {}, [])
     assert found == ["xa", "xb", "und", "und", "xa"]
     assert score[0] > 0.9 and score[2] == 0 and score[4] < score[0]
+    span = lambda start, end, lang: {"start": start, "end": end, "lang": lang}
+    assert spans.to_pylist() == [[span(0, 60, "xa")], [span(0, 60, "xb")], [], [], [span(0, 60, "xa"), span(60, 80, "xb")]]
+
+
+def test_word_probabilities_equal_a_sum_over_all_labellings():
+    rng = np.random.default_rng(8)
+    steps, count = 5, 3
+    factors, transitions = rng.random((steps, 1, count)), rng.random((count, count))
+    want = np.zeros((steps, count))
+    for labels in product(range(count), repeat=steps):
+        weight = np.prod([factors[t, 0, label] for t, label in enumerate(labels)])
+        weight *= np.prod([transitions[a, b] for a, b in zip(labels, labels[1:])])
+        want[np.arange(steps), labels] += weight
+    found, _ = languages.forward_backward(factors, transitions)
+    np.testing.assert_allclose(found[:, 0], want / want.sum(axis=1, keepdims=True))
+
+
+def test_language_spans_of_a_table(spark):
+    model = languages.train(["ka ro ti ka"] * 9 + ["ung bel esch ung"] * 9, ["xa"] * 9 + ["xb"] * 9)
+    rows = [(1, "ka " * 100 + "ung " * 100), (2, None), (3, ""), (4, "ung"), (4, "ung"), (None, "ka" * 5_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("spans", F.lit("clash"))
+    found = languages.identify_languages(docs, model).collect()
+    by_id = {r.doc_id: [tuple(s) for s in r.spans] for r in found}
+    assert len(found) == len(rows) and by_id[2] == by_id[3] == []
+    assert by_id[1] == [(0, 100, "xa"), (100, 200, "xb")] and by_id[4] == [(0, 1, "xb")]
+    assert by_id[None][0][:2] == (0, 1)
+    assert languages.identify_languages(docs.limit(0), model).count() == 0
+
+
+def test_caches_keep_no_long_strings():
+    # texts without spaces are one part each, however long
+    lines = ["x" * 1_000 + str(i) + " end" for i in range(50)]
+    encoder = tokens.PartEncoder(tokens.tokenizer_text(token_counts.TOKENIZER), token_counts.words_with_space, len)
+    assert all(sum(encoder.parts(line)) == len(encoder.tokenizer.encode(line).ids) for line in lines)
+    assert max(map(len, encoder.values)) <= staging.LONGEST_CACHED
+    seen, words, model = {}, {}, languages.train(["ka ro"] * 5, ["xa"] * 5)
+    table: list = []
+    for line in lines:
+        assert languages.judge_texts(model, [line, "ka"], words, table)[0] == ["xa", "xa"]
+    assert sorted(words) == ["end", "ka"]
+    toxic = toxicity.train(["you zorgle bad zorgle."] * 8 + ["a kind word for you."] * 8, [1] * 8 + [0] * 8)
+    toxic.score([*lines, "kind"], seen)
+    assert all(len(word) <= staging.LONGEST_CACHED for word in seen)
