@@ -136,8 +136,11 @@ def align(lake: DataFrame, state: DataFrame, spec: EntitySpec) -> DataFrame:
     (an anti join against the lake's distinct keys, so a hot key is collapsed
     map-side on that side too).  Measured cost: about 5% more.
     """
-    lk = prepare_lake(lake, spec)
-    st = prepare_state(state, spec)
+    return align_prepared(prepare_lake(lake, spec), prepare_state(state, spec), spec)
+
+
+def align_prepared(lk: DataFrame, st: DataFrame, spec: EntitySpec) -> DataFrame:
+    """``align`` for sides that ``prepare_lake`` and ``prepare_state`` have already made."""
     if spec.dedupe_order is not None:
         joined = lk.join(st, _key_match(lk, st, spec), "full_outer")
     else:

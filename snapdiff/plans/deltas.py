@@ -20,8 +20,9 @@ from snapdiff.operators.spec import EntitySpec
 from snapdiff.plans import entities as E
 from snapdiff.plans.sql import LATEST_LAKE, norm, norm_strict, order_by, sha
 from snapdiff.sources.bucketed import read_buckets, store_in_buckets
+from snapdiff.sources.sliced import diff_slices, store_lake_slices, store_state_slices
 from snapdiff.sources.tables import read_lake, read_table
-from snapdiff.sources.workspace import new_run_id
+from snapdiff.sources.workspace import new_run_id, workspace_path
 
 
 def entity_delta(
@@ -73,6 +74,14 @@ def delta_establishment_bucketed(spark: SparkSession, tables_dir: str) -> DataFr
     return diff(select_snapshot(read_lake(spark, tables_dir)), state, spec)
 
 
+def delta_establishment_by_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The establishment delta, joined only where checksums of the stored sides differ."""
+    path = workspace_path(spark, "slices", new_run_id("establishment"))
+    lake = store_lake_slices(select_snapshot(read_lake(spark, tables_dir)), E.ESTABLISHMENT, f"{path}/lake")
+    state = store_state_slices(read_table(spark, tables_dir, "state_establishment"), E.ESTABLISHMENT, f"{path}/state")
+    return diff_slices(lake, state, E.ESTABLISHMENT)
+
+
 def delta_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portfolios that appeared (I) or vanished (D), with their type."""
     return entity_delta(spark, tables_dir, E.PORTFOLIO, "state_portfolio")

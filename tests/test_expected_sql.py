@@ -32,6 +32,7 @@ PAIRS = {
     "delta_root_exact_head_office": (deltas.delta_root_exact_head_office, deltas.DELTA_ROOT_EXACT_HEAD_OFFICE_SQL),
     "delta_establishment": (deltas.delta_establishment, deltas.DELTA_ESTABLISHMENT_SQL),
     "delta_establishment_bucketed": (deltas.delta_establishment_bucketed, deltas.DELTA_ESTABLISHMENT_SQL),
+    "delta_establishment_by_slices": (deltas.delta_establishment_by_slices, deltas.DELTA_ESTABLISHMENT_SQL),
     "delta_establishment_with_unchanged": (
         deltas.delta_establishment_with_unchanged,
         deltas.DELTA_ESTABLISHMENT_WITH_UNCHANGED_SQL,
