@@ -18,7 +18,7 @@ from snapdiff.sources.tables import LAKE_TABLE, table_path
 from snapdiff.sources.versioned import filesystem
 from snapdiff.sources.workspace import LAYOUT_VERSION, source_tag, workspace_path
 from snapdiff.streaming.crm_pages import start_page_ingestion
-from snapdiff.streaming.snapshot_changes import SnapshotChangeWriter, start_snapshot_changes
+from snapdiff.streaming.snapshot_changes import TrackedRows, read_snapshot_changes, start_snapshot_changes
 
 PAGES_TABLE = "crm_pages"
 
@@ -63,20 +63,17 @@ def stream_crm_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/records")
 
 
-def establishment_change_writer(root: str) -> SnapshotChangeWriter:
-    return SnapshotChangeWriter(
-        root,
-        key=lambda: normalize_code("num_cpfcnpj14"),
-        order=E.ESTABLISHMENT.dedupe_order,
-        hash_columns=ESTABLISHMENT_HASHED,
-        value_column="num_cpfcnpj14",
-    )
+ESTABLISHMENT_ROWS = TrackedRows(
+    key=lambda: normalize_code("num_cpfcnpj14"),
+    order=E.ESTABLISHMENT.dedupe_order,
+    hash_columns=ESTABLISHMENT_HASHED,
+    value_column="num_cpfcnpj14",
+)
 
 
 def stream_establishment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot, the establishments changed since the previous snapshot, from the lake as a stream."""
-    root = stream_root(spark, "establishment_changes", tables_dir, LAKE_TABLE)
-    writer = establishment_change_writer(root)
-    query = start_snapshot_changes(table_stream(spark, tables_dir, LAKE_TABLE), writer, f"{root}/checkpoint")
-    query.awaitTermination()
-    return writer.read_changes(spark)
+    root = stream_root(spark, "establishment_steps", tables_dir, LAKE_TABLE)
+    lake = table_stream(spark, tables_dir, LAKE_TABLE)
+    start_snapshot_changes(lake, ESTABLISHMENT_ROWS, f"{root}/steps", f"{root}/checkpoint").awaitTermination()
+    return read_snapshot_changes(spark, ESTABLISHMENT_ROWS, f"{root}/steps")

@@ -2,27 +2,30 @@
 
 import datetime as dt
 import json
+import random
 
 from helpers import LAKE_SCHEMA, lake, rows, sha, table
+from snapdiff.operators.compare import compare_consecutive
+from snapdiff.operators.snapshot import snapshot_dates
 from snapdiff.plans.crm import scan_paged_json
-from snapdiff.plans.streams import establishment_change_writer, stream_crm_pages, stream_establishment_changes
+from snapdiff.plans.streams import ESTABLISHMENT_ROWS, stream_crm_pages, stream_establishment_changes
 from snapdiff.sources.tables import read_lake, read_table
 from snapdiff.streaming.crm_pages import start_page_ingestion
-from snapdiff.streaming.snapshot_changes import start_snapshot_changes
+from snapdiff.streaming.snapshot_changes import read_snapshot_changes, start_snapshot_changes
 
 D10, D20, D30 = dt.date(2024, 10, 10), dt.date(2024, 10, 20), dt.date(2024, 10, 30)
 
 
 def _est(key, name, day, seg="A"):
-    return dict(num_cpfcnpj14=key, num_cpfcnpj=key[:2], des_nome_cliente_razao_social=name,
+    return dict(num_cpfcnpj14=key, num_cpfcnpj=key and key[:2], des_nome_cliente_razao_social=name,
                 cod_hierarquia_gq_segmento=seg, des_cpfcnpj14_status="ATIVO", anomesdia=day)
 
 
 def _run_lake_stream(spark, source, root):
-    writer = establishment_change_writer(str(root / "out"))
+    steps = str(root / "steps")
     stream = spark.readStream.schema(LAKE_SCHEMA).parquet(str(source))
-    start_snapshot_changes(stream, writer, str(root / "checkpoint")).awaitTermination()
-    return writer.read_changes(spark)
+    start_snapshot_changes(stream, ESTABLISHMENT_ROWS, steps, str(root / "checkpoint")).awaitTermination()
+    return read_snapshot_changes(spark, ESTABLISHMENT_ROWS, steps)
 
 
 def test_lake_stream_places_late_rows_in_their_own_snapshot(spark, tmp_path):
@@ -140,3 +143,22 @@ def test_lake_stream_reads_a_folder_table(spark, tiny_dir, tmp_path):
     read_lake(spark, tiny_dir).repartition(3).write.parquet(str(tmp_path / "customer_lake.parquet"))
     got = stream_establishment_changes(spark, str(tmp_path))
     assert rows(got) == rows(stream_establishment_changes(spark, tiny_dir)) and got.count() > 0
+
+
+def test_lake_stream_in_many_batches_equals_the_comparison_of_whole_snapshots(spark, tmp_path):
+    # Made-up rows: few tax ids over five snapshots, so that they conflict, vanish and return; some values are missing.
+    draw = random.Random(5)
+    made = [
+        _est(draw.choice(["11", "011", "22", "33", "44", None, ""]), draw.choice(["A", "AB", "", None, "A\x00", "\u00e9"]),
+             dt.date(2024, 10, draw.randint(1, 5)), draw.choice(["S", None]))
+        for _ in range(60)
+    ]
+    for i in range(0, len(made), 20):
+        _land(lake(spark, made[i : i + 20]), tmp_path / f"part{i}", tmp_path / "lake_files")
+        got = rows(_run_lake_stream(spark, tmp_path / "lake_files", tmp_path))
+        everything = lake(spark, made[: i + 20])
+        want = compare_consecutive(
+            everything, snapshot_dates(everything), ESTABLISHMENT_ROWS.key(), ESTABLISHMENT_ROWS.order,
+            ESTABLISHMENT_ROWS.hash_columns, ESTABLISHMENT_ROWS.value_column,
+        )
+        assert got == rows(want) and got
