@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +27,24 @@ TILE = 1_024
 SEED = 11
 
 
+def unit_vectors(rows: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix, in double precision and scaled to length 1."""
+    vectors = rows.flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def hash_plan(vectors: int, min_cosine: float = MIN_COSINE, recall: float = RECALL) -> tuple[int, int]:
     """``(bits, tables)``: enough bits for buckets of about ``BUCKET`` vectors, enough tables for the recall."""
-    bits = max(4, math.ceil(math.log2(max(1, vectors / BUCKET))))
+    bits = min(31, max(4, math.ceil(math.log2(max(1, vectors / BUCKET)))))
     meet = (1 - math.acos(min_cosine) / math.pi) ** bits
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
-def find_links(left: np.ndarray, right: np.ndarray, left_keys: np.ndarray, right_keys: np.ndarray, table: int, min_cosine: float):
-    """Pairs ``(i, j)`` of unit vectors at or above the threshold that did not already meet in an earlier table."""
+def find_links(left: np.ndarray, right: np.ndarray, left_keys: np.ndarray, right_keys: np.ndarray, min_cosine: float):
+    """Pairs ``(i, j)`` of unit vectors at or above the threshold whose keys in the earlier tables all differ."""
     i, j = np.nonzero(left @ right.T >= min_cosine)
-    new = ~(left_keys[i, :table] == right_keys[j, :table]).any(axis=1)
+    new = ~(left_keys[i] == right_keys[j]).any(axis=1)
     return i[new], j[new]
 
 
@@ -46,61 +54,56 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall:
     Equal vectors are one point with a count, so thousands of copies cost no
     more than one vector.  Vectors that are NULL, zero, or hold NULL or
     non-finite components link with nothing; vectors of different length do not
-    link.  Repeated rows count as separate vectors with the same id.
+    link.  Repeated rows count as separate vectors with the same id.  A row
+    without an id links with nothing and has no component.
     """
     size = lambda x: F.abs(x.cast("double"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & (size(x) < math.inf)) & F.exists("embedding", lambda x: x != 0)
-    usable = vectors.filter(F.coalesce(sound, F.lit(False))).withColumn("embedding", F.transform("embedding", lambda x: x.cast("double") + 0.0))
-    points = stage(
-        usable.groupBy("embedding").agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")).filter("point is not null"), "points"
-    )
+    sound = F.coalesce(F.col("vec_id").isNotNull() & sound, F.lit(False))
+    # single precision stays as it is, which halves what is shuffled; adding zero makes -0.0 and 0.0 equal
+    kind = "float" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "double"
+    usable = vectors.filter(sound).withColumn("embedding", F.transform("embedding", lambda x: x.cast(kind) + F.lit(0.0).cast(kind)))
+    points = stage(usable.groupBy("embedding").agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")), "points")
     bits, tables = hash_plan(points.count(), min_cosine, recall)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, units = [], []
-            for row in batch.column(0):
-                vector = row.values.to_numpy()
-                vector = vector / np.abs(vector).max()
-                units.append(vector / np.linalg.norm(vector))
-            for length in {len(u) for u in units}:
+            lengths = pc.list_value_length(batch.column(0)).to_numpy()
+            for length in np.unique(lengths).tolist():
+                rows = batch.take(pa.array(np.flatnonzero(lengths == length)))
                 planes = np.random.default_rng([SEED, length]).standard_normal((length, tables * bits))
-                rows = [i for i, u in enumerate(units) if len(u) == length]
-                signs = (np.stack([units[i] for i in rows]) @ planes > 0).reshape(len(rows), tables, bits)
-                keys += zip(rows, (signs @ (1 << np.arange(bits))).tolist(), strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(units, pa.list_(pa.float64())), batch.column(1), batch.column(2), pa.array([k for _, k in sorted(keys)], pa.list_(pa.int64()))],
-                ["unit", "point", "copies", "keys"],
-            )
-
-    kept = stage(points.mapInArrow(hashed, "unit array<double>, point long, copies long, keys array<long>"), "hashed")
-    keyed = kept.select("*", F.size("unit").alias("length"), F.posexplode("keys").alias("table", "key"))
+                signs = (unit_vectors(rows.column(0)) @ planes > 0).reshape(len(rows), tables, bits)
+                keys = (signs @ (1 << np.arange(bits))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(list(keys), pa.list_(pa.int32()))], ["embedding", "point", "copies", "keys"])
+
+    kept = stage(points.mapInArrow(hashed, f"embedding array<{kind}>, point long, copies long, keys array<int>"), "hashed")
+    keyed = kept.select("*", F.size("embedding").alias("length"), F.posexplode("keys").alias("table", "key"))
     bucket = ["length", "table", "key"]
-    crowd = stage(kept.select(F.size("unit").alias("length"), F.posexplode("keys").alias("table", "key")).groupBy(bucket).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")), "buckets")
-    member = F.struct("unit", "point", "copies", "keys")
+    crowd = stage(keyed.groupBy(bucket).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")), "buckets")
+    # the keys of earlier tables tell which pairs have met before
+    member = F.struct("embedding", "point", "copies", F.slice("keys", F.lit(1), F.col("table")).alias("earlier"))
     tiles = stage(
         keyed.join(crowd, bucket)
         .groupBy(*bucket, "tiles", F.pmod(F.xxhash64("point"), "tiles").cast("int").alias("tile"))
         .agg(F.collect_list(member).alias("members")),
         "tiles",
     )
-    alone = tiles.select("table", F.col("members").alias("a"), F.lit(None).cast(tiles.schema["members"].dataType).alias("b"))
+    alone = tiles.select(F.col("members").alias("a"), F.lit(None).cast(tiles.schema["members"].dataType).alias("b"))
     crowded = tiles.filter("tiles > 1")
     other = crowded.select(*bucket, F.col("tile").alias("with"), F.col("members").alias("b"))
     across = crowded.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).filter("tile < with").join(other, [*bucket, "with"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def unpack(rows: pa.ListScalar) -> tuple[np.ndarray, ...]:
-            unit, point, copies, keys = rows.values.flatten()
-            square = lambda lists: lists.flatten().to_numpy().reshape(len(lists), -1)
-            return square(unit), point.to_numpy(), copies.to_numpy(), square(keys)
+            embedding, point, copies, earlier = rows.values.flatten()
+            return unit_vectors(embedding), point.to_numpy(), copies.to_numpy(), earlier.flatten().to_numpy().reshape(len(rows), -1)
 
         for batch in batches:
             out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [(np.empty(0, np.int64),) * 3]
-            for table, a, b in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+            for a, b in zip(batch.column(0), batch.column(1), strict=True):
                 left = unpack(a)
                 right = unpack(b) if b.is_valid else left
-                i, j = find_links(left[0], right[0], left[3], right[3], table, min_cosine)
+                i, j = find_links(left[0], right[0], left[3], right[3], min_cosine)
                 if not b.is_valid:
                     once = i < j
                     i, j = i[once], j[once]
@@ -114,7 +117,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall:
                 out.append((ids[linked], ids[top[linked]], links[linked].astype(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*out, strict=True)], ["point", "near", "links"])
 
-    pairs = alone.unionByName(across.select("table", F.col("members").alias("a"), "b"))
+    pairs = alone.unionByName(across.select(F.col("members").alias("a"), "b"))
     links = stage(pairs.mapInArrow(compare, "point long, near long, links long"), "links")
     group = connected_components(links, "point", "near").withColumnRenamed("node", "point")
     lowest = group.groupBy("component").agg(F.min("point").alias("component_id"))
@@ -126,5 +129,5 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall:
         .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "point").alias("component_id"))
     )
     found = usable.select("vec_id", "embedding").join(named, "embedding").select("vec_id", "n_links", "component_id")
-    unusable = vectors.filter(~F.coalesce(sound, F.lit(False))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return found.unionByName(unusable).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    unusable = vectors.filter(~sound).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return found.unionByName(unusable).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

@@ -244,6 +244,17 @@ def test_embeddings_match_brute_force(spark):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(200, 205))
 
 
+def test_embeddings_without_an_id_and_of_different_length_keep_their_rows(spark):
+    vectors = [(None, [1.0, 0.0]), (None, [0.0, 1.0]), (1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [1.0, 0.01]), (4, [1.0, 0.01, 0.0]), (5, [1e300, 1e298])]
+    table = spark.createDataFrame([(i, v, "clash") for i, v in vectors], "vec_id long, embedding array<double>, point string")
+    found = embedding_dedup.near_duplicates(table)
+    assert sorted(map(tuple, found.filter("vec_id is not null").collect())) == [
+        (1, 3, 1, True), (2, 3, 1, False), (3, 3, 1, False), (4, 0, 4, True), (5, 3, 1, False),
+    ]
+    assert list(map(tuple, found.filter("vec_id is null").collect())) == [(None, 0, None, False)] * 2
+    assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
+
+
 def test_licences_by_wording(spark, nothing):
     texts = [(1, "intro\nreleased under  the MIT license\nmore"), (2, licences.TEMPLATES[3][1].replace(" copy, ", "\ncopy, ")), (3, "nothing here"), (4, None)]
     found = licences.scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
